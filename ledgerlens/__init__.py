@@ -12,3 +12,17 @@ partitions and shuffles the work:
 """
 
 __version__ = "0.1.0"
+
+
+def ship_by_value() -> None:
+    """Serialize this package's code with the Python functions sent to executors.
+
+    Operators that run Python on executors (keyed state machines, stream
+    processors) call this, so the package need not be installed there; an
+    installed copy works the same way.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal id 0..99: one digit, or two digits without a leading zero.
-ID_PATTERN = "^(0|[1-9][0-9]?)$"
+ID_PATTERN = "\\A(0|[1-9][0-9]?)\\z"
 
 
 def valid_id(item_id: Column) -> Column:

@@ -32,7 +32,7 @@ def words(line: Column) -> Column:
 
 def ws_tokens(line: Column) -> Column:
     """Array of tokens from splitting ``line`` at single ASCII whitespace."""
-    stripped = F.regexp_replace(line, ASCII_WS + "+$", "")
+    stripped = F.regexp_replace(line, ASCII_WS + "+\\z", "")
     return (
         F.when(line.isNull(), F.array().cast("array<string>"))
         .when(line == F.lit(""), F.array(F.lit("")))
@@ -48,7 +48,7 @@ def first_token(value: Column) -> Column:
 
 def only_spaces(value: Column) -> Column:
     """True for a value made of one or more U+0020 and nothing else."""
-    return value.rlike("^ +$")
+    return value.rlike("\\A +\\z")
 
 
 def utf8_text(raw: Column) -> Column:

@@ -18,6 +18,7 @@ from ledgerlens.operators.ordered import (
     running,
     time_bucket,
 )
+from ledgerlens.operators.rules import toggle_by_row
 from ledgerlens.operators.windows import window_aggregate
 from ledgerlens.sources.tables import read_table
 
@@ -163,3 +164,168 @@ def alert_rule_diff(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("strict_alert"), F.lit("strict_only")).otherwise(F.lit("toggle_only")).alias("rule"),
     )
 
+
+
+def alerts_toggle_stale_deadlines(spark: SparkSession, root: str) -> DataFrame:
+    """Toggle rule whose scheduled disarms are never cancelled."""
+    return toggle_by_row(_raw(spark, root), cancel_timers=False)
+
+
+def transaction_alerts_literal(spark: SparkSession, root: str) -> DataFrame:
+    """Toggle rule in arrival order on arrival time, disarms never cancelled."""
+    return toggle_by_row(_raw(spark, root), time_col="arrived_at", cancel_timers=False)
+
+
+def keyed_state_processor(spark: SparkSession, root: str) -> DataFrame:
+    """The toggle rule run through the generic keyed state processor.
+
+    The function keeps an armed flag and a deadline timer per account and
+    cancels the timer on disarm; its alerts equal ``transaction_alerts``.
+    """
+    return toggle_by_row(_raw(spark, root), cancel_timers=True)
+
+
+# Reference SQL (DuckDB dialect) over the raw ``transactions`` table, stating
+# what the jobs above return. Tests run these and compare.
+
+_CLEAN_SQL = """
+clean AS (
+    SELECT DISTINCT txn_id, account_id, ts, amount, arrived_at
+    FROM transactions WHERE account_id IS NOT NULL AND ts IS NOT NULL
+)"""
+
+_USABLE = "CASE WHEN NOT isnan(amount) THEN amount END"
+
+TRANSACTIONS_CLEAN_SQL = f"WITH {_CLEAN_SQL} SELECT * FROM clean"
+
+TRANSACTIONS_QUARANTINE_SQL = """
+SELECT DISTINCT txn_id, account_id, ts, amount, arrived_at,
+       CASE WHEN account_id IS NULL THEN 'null_account_id' ELSE 'null_ts' END AS reason
+FROM transactions WHERE account_id IS NULL OR ts IS NULL
+"""
+
+ACCOUNT_TOTALS_SQL = f"""
+WITH {_CLEAN_SQL}
+SELECT account_id, count(*)::BIGINT AS txn_count,
+       coalesce(sum({_USABLE}), 0)::DOUBLE AS total_amount
+FROM clean GROUP BY account_id
+"""
+
+DAILY_ACCOUNT_TOTALS_SQL = f"""
+WITH {_CLEAN_SQL}, d AS (
+    SELECT *, (epoch_us(ts) // 86400000000) * 86400000000 AS start_us FROM clean
+)
+SELECT account_id, make_timestamp(start_us) AS window_start,
+       make_timestamp(start_us + 86400000000) AS window_end,
+       count(*)::BIGINT AS txn_count, coalesce(sum({_USABLE}), 0)::DOUBLE AS total_amount
+FROM d GROUP BY account_id, start_us
+"""
+
+SLIDING_ACCOUNT_AMOUNT_SQL = f"""
+WITH {_CLEAN_SQL}, d AS (
+    SELECT c.*, ((epoch_us(ts) // 1000000) - k) * 1000000 AS start_us
+    FROM clean c, range(5) r(k)
+)
+SELECT account_id, make_timestamp(start_us) AS window_start,
+       make_timestamp(start_us + 5000000) AS window_end,
+       count(*)::BIGINT AS txn_count, coalesce(sum({_USABLE}), 0)::DOUBLE AS total_amount
+FROM d GROUP BY account_id, start_us
+"""
+
+ACCOUNT_RUNNING_TOTAL_SQL = f"""
+WITH {_CLEAN_SQL}
+SELECT txn_id, account_id, ts, amount,
+       coalesce(sum({_USABLE}) OVER w, 0)::DOUBLE AS running_total,
+       count(*) OVER w AS running_count
+FROM clean
+WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id ROWS UNBOUNDED PRECEDING)
+"""
+
+ACCOUNT_RUNNING_MAX_SQL = f"""
+WITH {_CLEAN_SQL}
+SELECT txn_id, account_id, ts, max({_USABLE}) OVER w AS running_max
+FROM clean
+WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id ROWS UNBOUNDED PRECEDING)
+"""
+
+_STRICT_SQL = f"""
+WITH {_CLEAN_SQL}, p AS (
+    SELECT *, lag(amount) OVER w AS pa, lag(ts) OVER w AS pt, lag(txn_id) OVER w AS pid
+    FROM clean WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id)
+), strict AS (
+    SELECT * FROM p
+    WHERE pa < 1.0 AND NOT isnan(pa) AND amount > 500.0 AND NOT isnan(amount)
+      AND epoch_us(ts) < epoch_us(pt) + 60000000
+)"""
+
+ALERTS_STRICT_SQL = _STRICT_SQL + " SELECT account_id, txn_id, ts, amount FROM strict"
+
+SMALL_LARGE_PAIRS_SQL = _STRICT_SQL + """
+SELECT account_id, pid AS small_txn_id, pa AS small_amount, txn_id, amount,
+       (epoch_us(ts) - epoch_us(pt)) // 1000 AS gap_ms
+FROM strict
+"""
+
+
+def _toggle_sql(time_col: str, keep_null_ts: bool) -> str:
+    where = "account_id IS NOT NULL" + ("" if keep_null_ts else " AND ts IS NOT NULL")
+    return f"""
+WITH c AS (
+    SELECT DISTINCT txn_id, account_id, ts, amount, arrived_at FROM transactions WHERE {where}
+), l AS (
+    SELECT *, row_number() OVER w AS rn,
+           coalesce(lag(amount) OVER w <= 1.0 AND NOT isnan(lag(amount) OVER w)
+                    AND epoch_us({time_col}) < epoch_us(lag({time_col}) OVER w) + 60000000,
+                    false) AS linked,
+           count(*) OVER (PARTITION BY account_id) AS n
+    FROM c WINDOW w AS (PARTITION BY account_id ORDER BY {time_col}, txn_id)
+), h AS (
+    SELECT *, max(CASE WHEN NOT linked THEN rn END) OVER (
+               PARTITION BY account_id ORDER BY {time_col}, txn_id ROWS UNBOUNDED PRECEDING) AS head
+    FROM l
+), toggle AS (
+    SELECT *, (rn - head) % 2 = 1 AS armed,
+           (rn - head) % 2 = 1 AND amount >= 500.0 AND NOT isnan(amount) AS alert
+    FROM h
+)"""
+
+
+TRANSACTION_ALERTS_SQL = _toggle_sql("ts", False) + (
+    " SELECT account_id, txn_id, ts, amount FROM toggle WHERE alert"
+)
+
+TRANSACTION_ALERTS_ARRIVAL_TIME_SQL = _toggle_sql("arrived_at", True) + (
+    " SELECT account_id, txn_id, arrived_at, amount FROM toggle WHERE alert"
+)
+
+ALERT_COUNTS_PER_ACCOUNT_SQL = _toggle_sql("ts", False) + """
+SELECT account_id, count(*)::BIGINT AS alerts, sum(amount) AS alerted_amount,
+       min(ts) AS first_alert_ts, max(ts) AS last_alert_ts
+FROM toggle WHERE alert GROUP BY account_id
+"""
+
+ALERT_COUNTS_HOURLY_SQL = _toggle_sql("ts", False) + """
+, a AS (SELECT *, (epoch_us(ts) // 3600000000) * 3600000000 AS start_us FROM toggle WHERE alert)
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 3600000000) AS window_end,
+       count(*)::BIGINT AS alerts, count(DISTINCT account_id)::BIGINT AS accounts
+FROM a GROUP BY start_us
+"""
+
+ALERT_RULE_STATE_SQL = _toggle_sql("ts", False) + """
+SELECT account_id, txn_id AS armed_txn_id, ts AS armed_ts, ts + INTERVAL 60 SECOND AS deadline
+FROM toggle WHERE rn = n AND NOT armed AND amount <= 1.0 AND NOT isnan(amount)
+"""
+
+ALERT_RULE_DIFF_SQL = _toggle_sql("ts", False) + """
+, s AS (
+    SELECT txn_id FROM (
+        SELECT txn_id, amount, ts, lag(amount) OVER w AS pa, lag(ts) OVER w AS pt
+        FROM c WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id))
+    WHERE pa < 1.0 AND NOT isnan(pa) AND amount > 500.0 AND NOT isnan(amount)
+      AND epoch_us(ts) < epoch_us(pt) + 60000000
+)
+SELECT account_id, txn_id, ts, amount,
+       CASE WHEN alert THEN 'toggle_only' ELSE 'strict_only' END AS rule
+FROM toggle
+WHERE alert <> (txn_id IN (SELECT txn_id FROM s))
+"""
