@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from ledgerlens.operators.alerts import DEFAULTS, Thresholds
@@ -69,3 +70,54 @@ def toggle_by_row(raw: DataFrame, rule: Thresholds = DEFAULTS, time_col: str = "
     rows = rows.filter(rows[time_col].isNotNull())
     fn = ToggleRule(rule, time_col, cancel_timers)
     return keyed_process(rows, "account_id", [time_col, "txn_id"], time_col, fn)
+
+
+class StrictRule(KeyedFunction):
+    """Alert when the previous row was below ``small`` within the timeout and
+    this row is above ``large``; every small row arms."""
+
+    output_schema = "account_id BIGINT, txn_id BIGINT, ts TIMESTAMP, amount DOUBLE"
+
+    def __init__(self, rule: Thresholds = DEFAULTS):
+        self.rule = rule
+
+    def process(self, row, ctx: Context) -> Iterable[tuple]:
+        amount = row.amount
+        prev_small_at = ctx.state.get("small_at")
+        if (prev_small_at is not None and ctx.time < prev_small_at + self.rule.timeout_us
+                and _usable(amount) and amount > self.rule.large):
+            yield (row.account_id, row.txn_id, row.ts, amount)
+        small = _usable(amount) and amount < self.rule.small
+        ctx.state["small_at"] = ctx.time if small else None
+
+
+class RunningTotal(KeyedFunction):
+    """Each row with the key's usable amount total and row count so far."""
+
+    output_schema = (
+        "txn_id BIGINT, account_id BIGINT, ts TIMESTAMP, amount DOUBLE, "
+        "running_total DOUBLE, running_count BIGINT"
+    )
+
+    def process(self, row, ctx: Context) -> Iterable[tuple]:
+        total = ctx.state.get("total", 0.0)
+        count = ctx.state.get("count", 0) + 1
+        if _usable(row.amount):
+            total += row.amount
+        ctx.state["total"], ctx.state["count"] = total, count
+        yield (row.txn_id, row.account_id, row.ts, row.amount, total, count)
+
+
+class RunningMax(KeyedFunction):
+    """Each triple with the key's largest f2 so far and f1 of its first row."""
+
+    output_schema = "seq BIGINT, f0 INT, f1 INT, f2 INT"
+
+    def process(self, row, ctx: Context) -> Iterable[tuple]:
+        if "f1" not in ctx.state:
+            ctx.state["f1"] = None if pd.isna(row.f1) else int(row.f1)
+        best = ctx.state.get("max")
+        f2 = int(row.f2)
+        best = f2 if best is None else max(best, f2)
+        ctx.state["max"] = best
+        yield (row.seq, row.f0, ctx.state["f1"], best)
