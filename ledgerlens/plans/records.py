@@ -103,9 +103,15 @@ def item_feed_validate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_items(seqs: DataFrame, seed: int = 0) -> DataFrame:
-    """One seeded item per ``seq``: id uniform over 0..99, name 'name' + id."""
+    """One seeded item per ``seq``: id uniform over 0..99, name 'name' + id.
+
+    Other columns of ``seqs`` follow the three item columns unchanged.
+    """
     item_id = seeded_item_id(seed, F.col("seq")).cast("string")
-    return seqs.select("seq", F.concat(F.lit("name"), item_id).alias("name"), item_id.alias("id"))
+    rest = [c for c in seqs.columns if c != "seq"]
+    return seqs.select(
+        "seq", F.concat(F.lit("name"), item_id).alias("name"), item_id.alias("id"), *rest
+    )
 
 
 def item_generation(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:

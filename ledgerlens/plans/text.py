@@ -91,6 +91,23 @@ def tumbling_word_count(spark: SparkSession, root: str) -> DataFrame:
     return windowed_token_counts(_lines(spark, root), "5 seconds", None)
 
 
+def lines_text_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write every line as LF-terminated UTF-8 text, then read it back as a stream.
+
+    The text files go to a new folder under the shared work root; the lines
+    read back by a file stream (LF as the only separator, so a trailing CR
+    survives) land in a Parquet table, which is returned.
+    """
+    from ledgerlens.session import work_dir
+    from ledgerlens.streaming import jobs, sinks
+
+    work = work_dir(spark, "lines-roundtrip")
+    jobs.write_lines(_lines(spark, root), "line", f"{work}/text")
+    stream = jobs.read_lines_stream(spark, f"{work}/text")
+    sinks.run(sinks.start(stream, f"{work}/checkpoint", path=f"{work}/lines"))
+    return spark.read.parquet(f"{work}/lines")
+
+
 # Reference SQL (DuckDB dialect) over ``text_lines``. Backslashes inside the
 # string literals reach the regex engine unchanged.
 

@@ -20,11 +20,17 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from ledgerlens import ship_by_value
 from ledgerlens.functions.render import word_with_count_text
-from ledgerlens.functions.text import words, ws_tokens
+from ledgerlens.functions.text import first_token, only_spaces, utf8_text, words, ws_tokens
 from ledgerlens.operators.alerts import DEFAULTS, Thresholds
-from ledgerlens.operators.rules import RunningMax, RunningTotal, StrictRule, ToggleRule
+from ledgerlens.operators.rules import (
+    RunningMax,
+    RunningTotal,
+    StrictRule,
+    TokenRunningCount,
+    ToggleRule,
+)
 from ledgerlens.operators.transactions import COLUMNS
-from ledgerlens.plans.records import adults_of
+from ledgerlens.plans.records import adults_of, generate_items
 from ledgerlens.plans.topics import decode, tokens
 from ledgerlens.sources.tables import read_table_stream
 from ledgerlens.streaming import sinks
@@ -137,7 +143,7 @@ def _transaction_stream(spark: SparkSession, source: str, max_files: int | None)
 
 def _keyed_transactions(spark, source, max_files, make_fn, hold) -> DataFrame:
     s = _transaction_stream(spark, source, max_files)
-    return keyed_stream(s, "account_id", ["ts", "txn_id"], "ts", "txn_id", make_fn,
+    return keyed_stream(s, "account_id", ["ts", "txn_id"], "ts", make_fn,
                         hold=hold, keep=F.col("ts").isNotNull())
 
 
@@ -180,7 +186,7 @@ def running_max_stream(
     """Running maximum per key over triples arriving in ``seq`` order."""
     s = read_table_stream(spark, source, "triples", max_files_per_trigger)
     s = s.filter(F.col("f0").isNotNull() & F.col("f2").isNotNull())
-    out = keyed_stream(s, "f0", ["seq"], "seq", "seq", RunningMax)
+    out = keyed_stream(s, "f0", ["seq"], "seq", RunningMax)
     return sinks.start(out, checkpoint, path=out_table)
 
 
@@ -241,7 +247,7 @@ def windowed_word_count_stream(
     ``text_folder``.
     """
     s = read_table_stream(spark, source, "text_lines", max_files_per_trigger)
-    s = s.withWatermark("received_at", delay).filter(F.col("line").isNotNull())
+    s = s.withWatermark("received_at", delay)
     toks = s.select("received_at", F.explode(ws_tokens(F.col("line"))).alias("word"))
     win = F.window("received_at", size, slide) if slide else F.window("received_at", size)
     counts = toks.groupBy(win.alias("w"), "word").agg(F.count(F.lit(1)).alias("count")).select(
@@ -335,3 +341,52 @@ def tumbling_first_token_count_stream(
              "token", "count")
     mode = "append" if delay is not None else "update"
     return sinks.start(counts, checkpoint, foreach_batch=sink, output_mode=mode)
+
+
+# Records out of time order: a Kafka consumer interleaves partitions roughly by
+# time, and a record can carry a time up to two minutes before its neighbours.
+TOPIC_HOLD = "10 minutes"
+
+
+def first_token_running_count_stream(
+    spark: SparkSession, source: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
+    hold: str = TOPIC_HOLD, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Each usable record with its token's running count, handed to ``sink``.
+
+    Records are counted in ``(timestamp, topic, partition, offset)`` order once
+    the watermark (newest record time less ``hold``) passes them, so micro-batch
+    boundaries and restarts do not change any count; a redelivered record has
+    the same position as its first copy and is dropped. ``sink`` receives each
+    micro-batch with its id and must be idempotent on the id.
+    """
+    s = read_table_stream(spark, source, "topic_records", max_files_per_trigger)
+    text = utf8_text(F.col("value"))
+    usable = F.col("value").isNotNull() & ~only_spaces(text)
+    s = s.select("topic", "partition", "offset", "timestamp",
+                 F.when(usable, first_token(text)).alias("token"))
+    out = keyed_stream(s, "token", ["timestamp", "topic", "partition", "offset"], "timestamp",
+                       TokenRunningCount, hold=hold)
+    return sinks.start(out, checkpoint, foreach_batch=sink)
+
+
+def item_stream(spark: SparkSession, rows_per_second: int = 1, seed: int = 0) -> DataFrame:
+    """An unbounded feed of seeded items at a fixed rate.
+
+    Spark's ``rate`` source numbers rows from 0; each number becomes an item
+    whose id depends on ``(seed, number)`` only, so a restarted query
+    regenerates exactly the same items.
+    """
+    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    seqs = rate.select(F.col("value").alias("seq"), F.col("timestamp").alias("emitted_at"))
+    return generate_items(seqs, seed)
+
+
+def item_feed_stream(
+    spark: SparkSession, source: str, out_table: str, checkpoint: str, seed: int = 0,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Seeded stand-in items for every sequence number of a recorded feed."""
+    s = read_table_stream(spark, source, "item_feed", max_files_per_trigger)
+    return sinks.start(generate_items(s.select("seq", "emitted_at"), seed), checkpoint,
+                       path=out_table)

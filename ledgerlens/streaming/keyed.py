@@ -5,7 +5,7 @@
 in the state store (checkpointed with the query):
 
 * the function's own state and pending timers, pickled;
-* the frontier, the ``(time, id)`` of the last row handed to the function;
+* the frontier, the order values of the last row handed to the function;
 * with a hold, the rows that may still be preceded by a late row.
 
 With ``hold`` (a watermark delay) rows wait until the watermark passes them,
@@ -85,7 +85,7 @@ def _to_text(v):
 
 class _OrderedProcessor(StatefulProcessor):
     def __init__(self, make_fn: Callable[[], KeyedFunction], schema: T.StructType,
-                 key: str, order: Sequence[str], time_col: str, id_col: str, hold: bool,
+                 key: str, order: Sequence[str], time_col: str, hold: bool,
                  out_schema: T.StructType):
         self.make_fn = make_fn
         self.schema = schema
@@ -99,7 +99,6 @@ class _OrderedProcessor(StatefulProcessor):
         self.key = key
         self.order = list(order)
         self.time_col = time_col
-        self.id_col = id_col
         self.hold = hold
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -138,13 +137,18 @@ class _OrderedProcessor(StatefulProcessor):
         ctx, frontier = self._load(key[1])
         held = [tuple(r) for r in self.pending.get()] if self.hold and self.pending.exists() else []
         t_i = self.columns.index(self.time_col)
-        id_i = self.columns.index(self.id_col)
+        order_i = [self.columns.index(c) for c in self.order]
+
+        def pos(r):
+            return tuple(r[i] for i in order_i)
+
         rows, seen = [], set()
         for r in held + new:
-            if r[id_i] in seen:
+            p = pos(r)
+            if p in seen:
                 continue
-            seen.add(r[id_i])
-            if frontier is not None and (r[t_i], r[id_i]) <= frontier:
+            seen.add(p)
+            if frontier is not None and p <= frontier:
                 continue
             rows.append(r)
         if self.hold:
@@ -155,15 +159,14 @@ class _OrderedProcessor(StatefulProcessor):
             ready, rest = rows, []
         out: list[tuple] = []
         if ready:
-            order_i = [self.columns.index(c) for c in self.order]
-            ready.sort(key=lambda r: tuple(r[i] for i in order_i))
+            ready.sort(key=pos)
             view = pd.DataFrame.from_records(ready, columns=self.columns)
             for c in self.ts_cols:
                 view[c] = pd.to_datetime(view[c], unit="us")
             for c in self.dbl_cols:
                 view[c] = pd.Series([_from_text(v) for v in view[c]], dtype=object)
             out = drive(self.fn, ctx, view, self.time_col)
-            frontier = (ready[-1][t_i], ready[-1][id_i])
+            frontier = pos(ready[-1])
         if self.hold:
             self.pending.clear()
             if rest:
@@ -200,15 +203,14 @@ def keyed_stream(
     key: str,
     order: Sequence[str],
     time_col: str,
-    id_col: str,
     make_fn: Callable[[], KeyedFunction],
     hold: str | None = None,
     keep: Column | None = None,
 ) -> DataFrame:
     """Run ``make_fn()``'s function per key over a streaming DataFrame.
 
-    ``order`` must be unique per key and start with ``time_col``; ``id_col``
-    (an integer) breaks ties. ``hold`` is a watermark delay such as
+    ``order`` must be unique per key and start with ``time_col``; a row whose
+    order values equal an earlier row's is a replay. ``hold`` is a watermark delay such as
     ``"2 days"``; rows are judged once the watermark passes them. Rows with a
     null key are dropped, as are rows failing ``keep``; both filters come
     after the watermark, so every arriving row advances event time.
@@ -225,9 +227,10 @@ def keyed_stream(
     drop = F.col(key).isNull()
     if keep is not None:
         drop = drop | ~F.coalesce(keep, F.lit(False))
-    group = F.when(drop, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(DROP_GROUPS)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(DROP_GROUPS))
+    key_type = schema[key].dataType
     df = df.withColumn(DROP, drop).withColumn(
-        GROUP, group.otherwise(F.col(key)).cast(schema[key].dataType)
+        GROUP, F.when(drop, salt.cast(key_type)).otherwise(F.col(key))
     )
     for f in schema.fields:
         if isinstance(f.dataType, _DOUBLE):
@@ -237,7 +240,7 @@ def keyed_stream(
         T.StructField(f.name, T.StringType() if isinstance(f.dataType, _DOUBLE) else f.dataType)
         for f in out_schema.fields
     ])
-    proc = _OrderedProcessor(make_fn, schema, key, order, time_col, id_col, bool(hold), out_schema)
+    proc = _OrderedProcessor(make_fn, schema, key, order, time_col, bool(hold), out_schema)
     out = df.groupBy(DROP, GROUP).transformWithStateInPandas(
         statefulProcessor=proc,
         outputStructType=wire,
