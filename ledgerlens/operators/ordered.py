@@ -80,7 +80,13 @@ def bucketed(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
     exchange instead of shuffling again.
     """
     d = df.withColumn(BUCKET, bucket)
-    return d.repartition(*[F.col(k) for k in keys], F.col(BUCKET))
+    # Keys and bucket are never null here; saying so up front keeps Catalyst
+    # from inferring the filter later on one side of the summary join only,
+    # which would stop both sides from sharing this exchange.
+    not_null = F.col(BUCKET).isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    return d.filter(not_null).repartition(*[F.col(k) for k in keys], F.col(BUCKET))
 
 
 def running(
@@ -89,16 +95,22 @@ def running(
     order: Sequence[str],
     bucket: Column | None,
     prefixes: Sequence[Prefix],
+    distinct_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add one column per ``Prefix``: its aggregate over the key's rows so far.
 
     ``bucket`` must never decrease along ``order`` within a key (for instance
     ``time_bucket`` of the first order column). With ``bucket=None`` the frame
-    already carries it (see ``bucketed``). Keys must not be null.
+    already carries it (see ``bucketed``). Rows with a null key are dropped.
+    ``distinct_on`` names columns identifying a row whose copies are exact
+    duplicates; copies share a partition, so they are dropped there without
+    a shuffle of their own.
     """
     keys = list(keys)
     part = keys + [BUCKET]
-    d = df if bucket is None else df.withColumn(BUCKET, bucket)
+    d = df if bucket is None else bucketed(df, keys, bucket)
+    if distinct_on:
+        d = d.dropDuplicates([*part, *distinct_on])
 
     w_local = Window.partitionBy(*part).orderBy(*order)
     local_cols = []
@@ -107,9 +119,18 @@ def running(
         local_cols.append(_AGG[p.kind](p.expr).over(frame).alias(f"_loc{i}"))
     rows = d.select("*", *local_cols)
 
-    summary = d.groupBy(*part).agg(
-        *[_AGG[p.kind](p.expr).alias(f"_tot{i}") for i, p in enumerate(prefixes)]
-    )
+    # The summary is built from the same windowed rows, so both sides of the
+    # join below read one shuffle of the rows (Spark reuses the exchange).
+    # A bucket's total is the running value at its last row (inclusive
+    # prefixes), which keeps the window, and so the shared exchange, in use.
+    last = F.struct(*[F.col(c) for c in order])
+    totals = []
+    for i, p in enumerate(prefixes):
+        if p.inclusive:
+            totals.append(F.max_by(F.col(f"_loc{i}"), last).alias(f"_tot{i}"))
+        else:
+            totals.append(_AGG[p.kind](p.expr).alias(f"_tot{i}"))
+    summary = rows.groupBy(*part).agg(*totals)
     w_before = (
         Window.partitionBy(*keys).orderBy(BUCKET)
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -52,16 +52,23 @@ def topic_decode(spark: SparkSession, root: str) -> DataFrame:
     return decode(distinct_records(_records(spark, root)))
 
 
+def distinct_tokens(records: DataFrame) -> DataFrame:
+    """``tokens`` of every distinct record.
+
+    Copies are identical, so the token is taken first and only ids, time and
+    token (not the values, up to several kilobytes) cross the dedupe shuffle.
+    """
+    return distinct_records(tokens(records))
+
+
 def first_tokens(spark: SparkSession, root: str) -> DataFrame:
     """First token of each usable record."""
-    return tokens(distinct_records(_records(spark, root))).select(
-        "topic", "partition", "offset", "token"
-    )
+    return distinct_tokens(_records(spark, root)).select("topic", "partition", "offset", "token")
 
 
 def first_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of usable records per first token."""
-    t = tokens(distinct_records(_records(spark, root)))
+    t = distinct_tokens(_records(spark, root))
     return t.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -71,10 +78,11 @@ def first_token_running_count(spark: SparkSession, root: str) -> DataFrame:
     Order is ``(timestamp, topic, partition, offset)``; a common token (about
     half the records) is scanned in time buckets, not in one task.
     """
-    t = tokens(distinct_records(_records(spark, root)))
+    t = tokens(_records(spark, root))
     out = running(
         t, ["token"], ["timestamp", "topic", "partition", "offset"],
         time_bucket(F.col("timestamp")), [Prefix("count", "count", F.lit(1))],
+        distinct_on=RECORD_ID,
     )
     return out.select(
         "topic", "partition", "offset", "token", F.col("count").cast("bigint").alias("count")
@@ -83,8 +91,9 @@ def first_token_running_count(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Lower-case ASCII word occurrences over all decoded values."""
-    r = distinct_records(_records(spark, root))
-    w = r.select(F.explode(words(utf8_text(F.col("value")))).alias("word"))
+    r = distinct_records(_records(spark, root).select(
+        *RECORD_ID, words(utf8_text(F.col("value"))).alias("words")))
+    w = r.select(F.explode("words").alias("word"))
     return w.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -96,11 +105,9 @@ def windowed_token_counts(t: DataFrame, size: str, slide: str | None) -> DataFra
 
 def tumbling_first_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Usable records per first token in one-minute windows of record time."""
-    return windowed_token_counts(tokens(distinct_records(_records(spark, root))), "1 minute", None)
+    return windowed_token_counts(distinct_tokens(_records(spark, root)), "1 minute", None)
 
 
 def sliding_first_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Usable records per first token in 5 s windows starting every second."""
-    return windowed_token_counts(
-        tokens(distinct_records(_records(spark, root))), "5 seconds", "1 second"
-    )
+    return windowed_token_counts(distinct_tokens(_records(spark, root)), "5 seconds", "1 second")
