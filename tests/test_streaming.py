@@ -93,7 +93,10 @@ def test_clean_stream_drops_replays_across_batches(spark):
 def test_upsert_is_idempotent_per_batch(spark):
     feed = Feed(spark, "topic_records")
     totals, cp = f"{feed.dir}/totals", f"{feed.dir}/cp"
-    rec = lambda off, v: (b"k", v, "t", 0, off, at(off), 0)
+
+    def rec(off, v):
+        return (b"k", v, "t", 0, off, at(off), 0)
+
     feed.land([rec(0, b"get /a"), rec(1, b"put /b")])
     feed.land([rec(2, b"get /c"), rec(1, b"put /b")])
     sinks.run(jobs.first_token_count_upsert(spark, feed.landing, totals, cp,
