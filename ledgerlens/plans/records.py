@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.items import invalid_reason, seeded_item_id, valid_item
 from ledgerlens.functions.render import item_text, person_text, tuple_text
 from ledgerlens.operators.ordered import Prefix, range_bucket, running
-from ledgerlens.operators.windows import window_aggregate
+from ledgerlens.operators.windows import window_measures
 from ledgerlens.sources.tables import read_table
 
 # Sequence numbers per bucket of a per-key running scan.
@@ -137,8 +137,8 @@ def item_id_running_count(spark: SparkSession, root: str) -> DataFrame:
 def sliding_item_count(spark: SparkSession, root: str) -> DataFrame:
     """Valid items per id in 5 s windows of emission time starting every second."""
     v = valid_items(_items(spark, root))
-    return window_aggregate(
-        v, "emitted_at", "5 seconds", "1 second", ["id"], [F.count(F.lit(1)).alias("count")]
+    return window_measures(
+        v, "emitted_at", "5 seconds", "1 second", ["id"], {"count": ("count", None)}
     ).select("window_start", "window_end", "id", "count")
 
 

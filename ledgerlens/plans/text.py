@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import words, ws_tokens
 from ledgerlens.operators.ordered import Prefix, range_bucket, running
-from ledgerlens.operators.windows import window_aggregate
+from ledgerlens.operators.windows import window_measures
 from ledgerlens.sources.tables import read_table
 
 # Lines per bucket of the running word count: a hot word is scanned in
@@ -76,8 +76,8 @@ def windowed_token_counts(lines: DataFrame, size: str, slide: str | None) -> Dat
     toks = lines.select(
         "received_at", F.explode(ws_tokens(F.col("line"))).alias("word")
     )
-    return window_aggregate(
-        toks, "received_at", size, slide, ["word"], [F.count(F.lit(1)).alias("count")]
+    return window_measures(
+        toks, "received_at", size, slide, ["word"], {"count": ("count", None)}
     ).select("window_start", "window_end", "word", "count")
 
 

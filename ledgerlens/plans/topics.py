@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import first_token, only_spaces, utf8_text, words
 from ledgerlens.operators.ordered import Prefix, running, time_bucket
-from ledgerlens.operators.windows import window_aggregate
+from ledgerlens.operators.windows import window_measures
 from ledgerlens.sources.tables import read_table
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -98,8 +98,8 @@ def topic_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_token_counts(t: DataFrame, size: str, slide: str | None) -> DataFrame:
-    return window_aggregate(
-        t, "timestamp", size, slide, ["token"], [F.count(F.lit(1)).alias("count")]
+    return window_measures(
+        t, "timestamp", size, slide, ["token"], {"count": ("count", None)}
     ).select("window_start", "window_end", "token", "count")
 
 

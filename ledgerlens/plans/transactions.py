@@ -19,7 +19,7 @@ from ledgerlens.operators.ordered import (
     time_bucket,
 )
 from ledgerlens.operators.rules import toggle_by_row
-from ledgerlens.operators.windows import window_aggregate
+from ledgerlens.operators.windows import window_aggregate, window_measures
 from ledgerlens.sources.tables import read_table
 
 ALERT_COLUMNS = ["account_id", "txn_id", "ts", "amount"]
@@ -61,11 +61,14 @@ def daily_account_totals(spark: SparkSession, root: str) -> DataFrame:
 def sliding_account_amount(spark: SparkSession, root: str) -> DataFrame:
     """Count and usable amount per account in 5 s windows sliding by 1 s."""
     c = tx.clean(_raw(spark, root))
-    return window_aggregate(
+    w = window_measures(
         c, "ts", "5 seconds", "1 second", ["account_id"],
-        [F.count(F.lit(1)).alias("txn_count"),
-         F.coalesce(F.sum(usable(F.col("amount"))), F.lit(0.0)).alias("total_amount")],
-    ).select("account_id", "window_start", "window_end", "txn_count", "total_amount")
+        {"txn_count": ("count", None), "total_amount": ("sum", usable(F.col("amount")))},
+    )
+    return w.select(
+        "account_id", "window_start", "window_end", "txn_count",
+        F.coalesce(F.col("total_amount"), F.lit(0.0)).alias("total_amount"),
+    )
 
 
 def _account_scan(raw: DataFrame, prefixes: list[Prefix]) -> DataFrame:
