@@ -22,6 +22,7 @@ import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,16 +97,24 @@ def _micros(series: pd.Series) -> pd.Series:
     return series.astype("int64")
 
 
-def drive(fn: KeyedFunction, ctx: Context, rows: pd.DataFrame, time_col: str) -> list[tuple]:
+def drive_rows(fn: KeyedFunction, ctx: Context, rows: list, times: list[int],
+               out: list[tuple]) -> None:
     """Feed ordered rows of one key through ``fn``; fire due timers first."""
-    out: list[tuple] = []
-    times = _micros(rows[time_col]).tolist()
-    for t, row in zip(times, rows.itertuples(index=False)):
-        for when in ctx._due(t):
-            ctx.time = when
-            out.extend(fn.on_timer(when, ctx))
+    timers = ctx._timers
+    for t, row in zip(times, rows):
+        if timers and timers[0] <= t:
+            for when in ctx._due(t):
+                ctx.time = when
+                out.extend(fn.on_timer(when, ctx))
         ctx.time = t
         out.extend(fn.process(row, ctx))
+
+
+def drive(fn: KeyedFunction, ctx: Context, rows: pd.DataFrame, time_col: str) -> list[tuple]:
+    """``drive_rows`` over a DataFrame of one key's ordered rows."""
+    out: list[tuple] = []
+    times = _micros(rows[time_col]).tolist()
+    drive_rows(fn, ctx, list(rows.itertuples(index=False)), times, out)
     return out
 
 
@@ -145,15 +154,17 @@ def keyed_process(
             out: list[tuple] = []
             if len(pdf):
                 keys = pdf[key].to_numpy()
-                starts = [0] + [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]]
-                bounds = starts + [len(keys)]
+                rows = list(pdf.itertuples(index=False))
+                times = _micros(pdf[time_col]).tolist()
+                cuts = (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()
+                bounds = [0, *cuts, len(keys)]
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     k = keys[a]
                     if ctx is None or ctx.key != k:
                         if ctx is not None:
                             out.extend(finish(fn, ctx))
                         ctx = Context(k)
-                    out.extend(drive(fn, ctx, pdf.iloc[a:b], time_col))
+                    drive_rows(fn, ctx, rows[a:b], times[a:b], out)
             if out:
                 yield pd.DataFrame.from_records(out, columns=names)
         if ctx is not None:
