@@ -129,23 +129,31 @@ def finish(fn: KeyedFunction, ctx: Context) -> list[tuple]:
 
 def keyed_process(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[str],
     time_col: str,
     fn: KeyedFunction,
 ) -> DataFrame:
     """Apply ``fn`` to each key's rows in ``order``; returns its output rows.
 
+    ``key`` is a column or several (then the function sees a tuple).
     ``time_col`` (a timestamp or integer column) is the event time seen by
-    timers. Null keys are skipped.
+    timers. Rows with a null key column are skipped.
     """
     ship_by_value()
     schema = T._parse_datatype_string(fn.output_schema)
     names = [f.name for f in schema.fields]
+    keys = [key] if isinstance(key, str) else list(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
     prepared = (
-        df.filter(F.col(key).isNotNull())
-        .repartition(F.col(key))
-        .sortWithinPartitions(F.col(key), *[F.col(c) for c in order])
+        df.filter(present)
+        .repartition(*[F.col(k) for k in keys])
+        .sortWithinPartitions(*[F.col(k) for k in keys], *[F.col(c) for c in order])
+    )
+    key_of = (lambda pdf: pdf[keys[0]].to_numpy()) if len(keys) == 1 else (
+        lambda pdf: pd.MultiIndex.from_frame(pdf[keys]).to_numpy()
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,13 +161,13 @@ def keyed_process(
         for pdf in batches:
             out: list[tuple] = []
             if len(pdf):
-                keys = pdf[key].to_numpy()
+                kv = key_of(pdf)
                 rows = list(pdf.itertuples(index=False))
                 times = _micros(pdf[time_col]).tolist()
-                cuts = (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()
-                bounds = [0, *cuts, len(keys)]
+                cuts = (np.flatnonzero(kv[1:] != kv[:-1]) + 1).tolist()
+                bounds = [0, *cuts, len(kv)]
                 for a, b in zip(bounds[:-1], bounds[1:]):
-                    k = keys[a]
+                    k = kv[a]
                     if ctx is None or ctx.key != k:
                         if ctx is not None:
                             out.extend(finish(fn, ctx))

@@ -96,6 +96,7 @@ def running(
     bucket: Column | None,
     prefixes: Sequence[Prefix],
     distinct_on: Sequence[str] | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add one column per ``Prefix``: its aggregate over the key's rows so far.
 
@@ -104,7 +105,9 @@ def running(
     already carries it (see ``bucketed``). Rows with a null key are dropped.
     ``distinct_on`` names columns identifying a row whose copies are exact
     duplicates; copies share a partition, so they are dropped there without
-    a shuffle of their own.
+    a shuffle of their own. With ``keep_bucket`` the result keeps the bucket
+    column and its partitioning, so a further scan with ``bucket=None`` needs
+    no new shuffle of the rows.
     """
     keys = list(keys)
     part = keys + [BUCKET]
@@ -113,23 +116,24 @@ def running(
         d = d.dropDuplicates([*part, *distinct_on])
 
     w_local = Window.partitionBy(*part).orderBy(*order)
+    upto = w_local.rowsBetween(Window.unboundedPreceding, 0)
     local_cols = []
     for i, p in enumerate(prefixes):
         frame = w_local.rowsBetween(Window.unboundedPreceding, 0 if p.inclusive else -1)
         local_cols.append(_AGG[p.kind](p.expr).over(frame).alias(f"_loc{i}"))
+        if not p.inclusive:
+            local_cols.append(_AGG[p.kind](p.expr).over(upto).alias(f"_inc{i}"))
     rows = d.select("*", *local_cols)
 
     # The summary is built from the same windowed rows, so both sides of the
     # join below read one shuffle of the rows (Spark reuses the exchange).
-    # A bucket's total is the running value at its last row (inclusive
-    # prefixes), which keeps the window, and so the shared exchange, in use.
+    # A bucket's total is the inclusive running value at its last row, which
+    # keeps the window, and so the shared exchange, in use on both sides.
     last = F.struct(*[F.col(c) for c in order])
-    totals = []
-    for i, p in enumerate(prefixes):
-        if p.inclusive:
-            totals.append(F.max_by(F.col(f"_loc{i}"), last).alias(f"_tot{i}"))
-        else:
-            totals.append(_AGG[p.kind](p.expr).alias(f"_tot{i}"))
+    totals = [
+        F.max_by(F.col(f"_loc{i}" if p.inclusive else f"_inc{i}"), last).alias(f"_tot{i}")
+        for i, p in enumerate(prefixes)
+    ]
     summary = rows.groupBy(*part).agg(*totals)
     w_before = (
         Window.partitionBy(*keys).orderBy(BUCKET)
@@ -142,8 +146,9 @@ def running(
     )
 
     out = rows.join(summary, on=part, how="inner")
+    kept = [c for c in df.columns if c != BUCKET] + ([BUCKET] if keep_bucket else [])
     out = out.select(
-        *[F.col(c) for c in df.columns if c != BUCKET],
+        *[F.col(c) for c in kept],
         *[_combine(p.kind, F.col(f"_pre{i}"), F.col(f"_loc{i}")).alias(p.name)
           for i, p in enumerate(prefixes)],
     )

@@ -13,10 +13,13 @@ from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.amounts import below
 from ledgerlens.operators.alerts import DEFAULTS, Thresholds
 from ledgerlens.operators.keyed_process import Context, KeyedFunction, keyed_process
-from ledgerlens.operators.transactions import COLUMNS, dedupe
+from ledgerlens.operators.ordered import DEFAULT_TIME_BUCKET_SECONDS, Prefix, running, time_bucket
+from ledgerlens.operators.transactions import clean_by_account
 
 
 def _usable(a) -> bool:
@@ -60,16 +63,45 @@ class ToggleRule(KeyedFunction):
         return ()
 
 
+def quiet_segments(raw: DataFrame, rule: Thresholds, time_col: str,
+                   bucket_seconds: float = DEFAULT_TIME_BUCKET_SECONDS) -> DataFrame:
+    """Add ``segment``: where each account's rule state starts afresh.
+
+    A row with no small row (``<= small``) in the timeout before it finds the
+    toggle flag unarmed and no disarm timer pending that could still fire,
+    cancelled or not: any arming is a small row, and every timer of an
+    arming a timeout or more ago has fired. So each run of rows from such a
+    row up to the next one is judged independently of what came before; the
+    run is named by its first row's time. A busy account is thereby split
+    wherever it pauses from small payments, and the pieces go to different
+    tasks. ``raw`` is the landed feed: copies of a ``txn_id`` count once and
+    rows without an account or ``time_col`` are dropped. Cleaning and both
+    bucketed scans share one shuffle of the rows.
+    """
+    order = [time_col, "txn_id"]
+    tm = F.unix_micros(F.col(time_col))
+    small_at = F.when(below(F.col("amount"), rule.small, True), tm)
+    needed = ["txn_id", "account_id", time_col, "amount"]
+    rows = clean_by_account(raw, time_bucket(F.col(time_col), bucket_seconds), time_col, needed)
+    r = running(rows, ["account_id"], order, None,
+                [Prefix("_prev_small", "max", small_at, inclusive=False)], keep_bucket=True)
+    fresh = F.col("_prev_small").isNull() | (tm - F.col("_prev_small") >= F.lit(rule.timeout_us))
+    r = r.withColumn("_start", F.when(fresh, tm))
+    r = running(r, ["account_id"], order, None, [Prefix("segment", "max", F.col("_start"))])
+    return r.drop("_prev_small", "_start")
+
+
 def toggle_by_row(raw: DataFrame, rule: Thresholds = DEFAULTS, time_col: str = "ts",
                   cancel_timers: bool = True) -> DataFrame:
     """Toggle-rule alerts computed by the keyed state machine.
 
     Rows need an account and ``time_col``; copies of a ``txn_id`` count once.
+    Each account is cut at quiet points (see ``quiet_segments``) and every
+    piece runs as its own group, starting from a fresh state.
     """
-    rows = dedupe(raw.select(*COLUMNS))
-    rows = rows.filter(rows[time_col].isNotNull())
+    pieces = quiet_segments(raw, rule, time_col)
     fn = ToggleRule(rule, time_col, cancel_timers)
-    return keyed_process(rows, "account_id", [time_col, "txn_id"], time_col, fn)
+    return keyed_process(pieces, ["account_id", "segment"], [time_col, "txn_id"], time_col, fn)
 
 
 class StrictRule(KeyedFunction):

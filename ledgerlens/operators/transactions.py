@@ -42,17 +42,19 @@ def with_account(df: DataFrame) -> DataFrame:
     return dedupe(df.filter(F.col("account_id").isNotNull()))
 
 
-def clean_by_account(df: DataFrame, bucket, time_col: str = "ts") -> DataFrame:
+def clean_by_account(df: DataFrame, bucket, time_col: str = "ts",
+                     columns: list[str] | None = None) -> DataFrame:
     """``clean`` laid out for per-account scans in one shuffle.
 
     Rows are hash-partitioned on ``(account_id, bucket)``; copies of a
     ``txn_id`` are identical, so they share that partition and are removed
     there. Ordered scans over ``(account_id, bucket)`` then need no further
     exchange. ``time_col`` is the column that must be present (``ts`` for
-    event-time rules, ``arrived_at`` for arrival-order rules).
+    event-time rules, ``arrived_at`` for arrival-order rules). ``columns``
+    narrows the kept columns (all five by default).
     """
     from ledgerlens.operators.ordered import BUCKET, bucketed
 
     kept = df.filter(F.col("account_id").isNotNull() & F.col(time_col).isNotNull())
-    parted = bucketed(kept.select(*COLUMNS), ["account_id"], bucket)
+    parted = bucketed(kept.select(*(columns or COLUMNS)), ["account_id"], bucket)
     return parted.dropDuplicates(["account_id", BUCKET, "txn_id"])
