@@ -164,3 +164,14 @@ class TokenRunningCount(KeyedFunction):
         count = ctx.state.get("count", 0) + 1
         ctx.state["count"] = count
         yield (row.topic, row.partition, row.offset, ctx.key, count)
+
+
+class TokenTotal(KeyedFunction):
+    """The running number of records per token; emits the total after each row."""
+
+    output_schema = "token STRING, total BIGINT"
+
+    def process(self, row, ctx: Context) -> Iterable[tuple]:
+        total = ctx.state.get("total", 0) + 1
+        ctx.state["total"] = total
+        yield (ctx.key, total)

@@ -27,6 +27,7 @@ from ledgerlens.operators.rules import (
     RunningTotal,
     StrictRule,
     TokenRunningCount,
+    TokenTotal,
     ToggleRule,
 )
 from ledgerlens.operators.transactions import COLUMNS
@@ -283,39 +284,21 @@ def first_token_count_upsert(
 ) -> StreamingQuery:
     """Keep each first token's total in an upserted table, batch by batch.
 
-    Batch ``n`` adds its counts to the totals left by batches before ``n`` and
-    writes the changed totals as batch ``n``; a rerun of ``n`` overwrites the
-    same folder, so the table never double-counts.
+    Totals live in the state store (one number per token), so a batch never
+    rereads earlier output. Each batch writes the new totals of the tokens it
+    saw as batch ``n``; a rerun of ``n`` overwrites the same folder, so the
+    table never double-counts. ``sinks.latest`` reads the table.
     """
     s = distinct_records(read_table_stream(spark, source, "topic_records", max_files_per_trigger))
-    toks = tokens(s).select("token")
+    toks = tokens(s)
+    totals = keyed_stream(toks, "token", ["timestamp", "topic", "partition", "offset"],
+                          "timestamp", TokenTotal)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("token").agg(F.count(F.lit(1)).alias("delta"))
-        prior = _totals_before(spark, totals_table, batch_id)
-        if prior is None:
-            new = delta.select("token", F.col("delta").alias("total"))
-        else:
-            new = delta.join(prior, "token", "left").select(
-                "token", (F.coalesce(F.col("total"), F.lit(0)) + F.col("delta")).alias("total")
-            )
-        sinks.write_batch(new, totals_table, batch_id)
-
-    return sinks.start(toks, checkpoint, foreach_batch=commit)
-
-
-def _totals_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    import os
-
-    local = table.removeprefix("file:")
-    if table.startswith(("/", "file:")) and not os.path.isdir(local):
-        return None
-    try:
-        df = spark.read.parquet(table)
-    except Exception:
-        return None
-    df = df.filter(F.col(sinks.BATCH) < batch_id)
-    return df.groupBy("token").agg(F.max_by("total", sinks.BATCH).alias("total"))
+        latest = batch.groupBy("token").agg(F.max("total").alias("total"))
+        sinks.write_batch(latest, totals_table, batch_id)
+
+    return sinks.start(totals, checkpoint, foreach_batch=commit)
 
 
 def tumbling_first_token_count_stream(
