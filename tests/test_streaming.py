@@ -122,3 +122,21 @@ def test_text_round_trip_keeps_every_line(spark):
     back = jobs.read_lines_stream(spark, f"{root}/text")
     sinks.run(sinks.start(back, f"{root}/cp", path=f"{root}/out"))
     assert sorted(r.value for r in spark.read.parquet(f"{root}/out").collect()) == sorted(lines)
+
+
+def test_windowed_counts_close_by_watermark_and_drop_late_lines(spark):
+    feed = Feed(spark, "text_lines")
+    rows, text, cp = f"{feed.dir}/rows", f"{feed.dir}/text", f"{feed.dir}/cp"
+    feed.land([(1, at(100), "a"), (2, at(101), "a"), (3, at(101), "b"), (4, at(104), "a")])
+    feed.land([(5, at(120), "a")])
+    feed.land([(6, at(121), "b")])
+    feed.land([(7, at(100), "a")])  # late: its windows closed already
+    sinks.run(jobs.windowed_word_count_stream(spark, feed.landing, rows, text, cp,
+                                              max_files_per_trigger=1))
+    got = {(int((r.window_start - at(0)).total_seconds()), r.word): r["count"]
+           for r in sinks.read_batches(spark, rows).collect()}
+    a = {96: 1, 97: 2, 98: 2, 99: 2, 100: 3, 101: 2, 102: 1, 103: 1, 104: 1, 116: 1}
+    b = {97: 1, 98: 1, 99: 1, 100: 1, 101: 1}
+    assert got == {**{(s, "a"): c for s, c in a.items()}, **{(s, "b"): c for s, c in b.items()}}
+    lines = {r.value for r in spark.read.text(f"{text}/batch=*").collect()}
+    assert "WordWithCount{word='a', count=3}" in lines
