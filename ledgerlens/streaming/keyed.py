@@ -6,7 +6,9 @@ in the state store (checkpointed with the query):
 
 * the function's own state and pending timers, pickled;
 * the frontier, the order values of the last row handed to the function;
-* with a hold, the rows that may still be preceded by a late row.
+* with a hold, the rows that may still be preceded by a late row, in
+  one-minute slots of event time, so a batch touches only the slots it
+  fills or releases.
 
 With ``hold`` (a watermark delay) rows wait until the watermark passes them,
 then go through the function in ``order``; a row behind the frontier is a
@@ -36,6 +38,9 @@ MACHINE_SCHEMA = T.StructType([T.StructField("blob", T.BinaryType())])
 DROP, GROUP = "_drop", "_group"
 # Groups that receive (and discard) rows without a usable key.
 DROP_GROUPS = 64
+# Held rows are stored per minute of event time.
+SLOT_US = 60_000_000
+SLOT_SCHEMA = T.StructType([T.StructField("slot", T.LongType())])
 
 
 _NUMERIC_TIME = (T.TimestampType, T.TimestampNTZType)
@@ -105,23 +110,36 @@ class _OrderedProcessor(StatefulProcessor):
         self.handle = handle
         self.fn = self.make_fn()
         self.machine = handle.getValueState("machine", MACHINE_SCHEMA)
-        self.pending = handle.getListState("pending", self.held_schema)
+        # Held rows, one entry per slot of event time, so a micro-batch reads
+        # and writes only the slots it adds to or releases.
+        self.held = handle.getMapState("held", SLOT_SCHEMA, MACHINE_SCHEMA)
 
     # state ------------------------------------------------------------------
-    def _load(self, key) -> tuple[Context, tuple | None]:
+    def _load(self, key) -> tuple[Context, tuple | None, list[int]]:
         ctx = Context(key)
-        frontier = None
+        frontier, slots = None, []
         if self.machine.exists():
-            state, timers, frontier = pickle.loads(self.machine.get()[0])
+            state, timers, frontier, slots = pickle.loads(self.machine.get()[0])
             ctx.state.update(state)
             for t in timers:
                 ctx.register_timer(t)
-        return ctx, frontier
+        return ctx, frontier, slots
 
-    def _save(self, ctx: Context, frontier) -> None:
-        blob = pickle.dumps((ctx.state, ctx.pending_timers(), frontier))
+    def _save(self, ctx: Context, frontier, slots: list[int]) -> None:
+        blob = pickle.dumps((ctx.state, ctx.pending_timers(), frontier, sorted(slots)))
         self.machine.update((blob,))
 
+    def _slot_rows(self, slot: int) -> list[tuple]:
+        if not self.held.containsKey((slot,)):
+            return []
+        return pickle.loads(self.held.getValue((slot,))[0])
+
+    def _put_slot(self, slot: int, rows: list[tuple]) -> None:
+        if rows:
+            self.held.updateValue((slot,), (pickle.dumps(rows),))
+        elif self.held.containsKey((slot,)):
+            self.held.removeKey((slot,))
+
     def _records(self, pdf: pd.DataFrame) -> list[tuple]:
         """Typed Python tuples in input column order, times in microseconds."""
         cols = []
@@ -134,29 +152,52 @@ class _OrderedProcessor(StatefulProcessor):
 
     # processing -------------------------------------------------------------
     def _step(self, key, new: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
-        ctx, frontier = self._load(key[1])
-        held = [tuple(r) for r in self.pending.get()] if self.hold and self.pending.exists() else []
+        ctx, frontier, slots = self._load(key[1])
         t_i = self.columns.index(self.time_col)
         order_i = [self.columns.index(c) for c in self.order]
 
         def pos(r):
             return tuple(r[i] for i in order_i)
 
-        rows, seen = [], set()
-        for r in held + new:
+        fresh, seen = [], set()
+        for r in new:
             p = pos(r)
-            if p in seen:
+            if p in seen or (frontier is not None and p <= frontier):
                 continue
             seen.add(p)
-            if frontier is not None and p <= frontier:
-                continue
-            rows.append(r)
-        if self.hold:
-            limit = watermark_ms * 1000 if watermark_ms >= 0 else None
-            ready = [r for r in rows if limit is not None and r[t_i] < limit]
-            rest = [r for r in rows if not (limit is not None and r[t_i] < limit)]
+            fresh.append(r)
+
+        if not self.hold:
+            ready = fresh
         else:
-            ready, rest = rows, []
+            # File new rows into their slots, dropping copies already held.
+            by_slot: dict[int, list[tuple]] = {}
+            for r in fresh:
+                by_slot.setdefault(r[t_i] // SLOT_US, []).append(r)
+            for slot, rows in by_slot.items():
+                held = self._slot_rows(slot)
+                have = {pos(r) for r in held}
+                self._put_slot(slot, held + [r for r in rows if pos(r) not in have])
+                if slot not in slots:
+                    slots.append(slot)
+            # Release every held row the watermark has passed.
+            limit = watermark_ms * 1000 if watermark_ms >= 0 else None
+            ready = []
+            for slot in sorted(slots):
+                if limit is None or slot * SLOT_US >= limit:
+                    break
+                rows = self._slot_rows(slot)
+                done = [r for r in rows if r[t_i] < limit]
+                keep = [r for r in rows if r[t_i] >= limit]
+                ready.extend(done)
+                self._put_slot(slot, keep)
+                if not keep:
+                    slots.remove(slot)
+            if slots:
+                first = min(slots)
+                oldest = min(r[t_i] for r in self._slot_rows(first))
+                self.handle.registerTimer(oldest // 1000 + 1)
+
         out: list[tuple] = []
         if ready:
             ready.sort(key=pos)
@@ -167,12 +208,7 @@ class _OrderedProcessor(StatefulProcessor):
                 view[c] = pd.Series([_from_text(v) for v in view[c]], dtype=object)
             out = drive(self.fn, ctx, view, self.time_col)
             frontier = pos(ready[-1])
-        if self.hold:
-            self.pending.clear()
-            if rest:
-                self.pending.put(rest)
-                self.handle.registerTimer(min(r[t_i] for r in rest) // 1000 + 1)
-        self._save(ctx, frontier)
+        self._save(ctx, frontier, slots)
         if out:
             enc = [
                 tuple(_to_text(v) if d else v for v, d in zip(row, self.out_dbl)) for row in out
