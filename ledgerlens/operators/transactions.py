@@ -37,11 +37,6 @@ def quarantine(df: DataFrame) -> DataFrame:
     )
 
 
-def with_account(df: DataFrame) -> DataFrame:
-    """Distinct transactions that have an account (event time may be null)."""
-    return dedupe(df.filter(F.col("account_id").isNotNull()))
-
-
 def clean_by_account(df: DataFrame, bucket, time_col: str = "ts",
                      columns: list[str] | None = None) -> DataFrame:
     """``clean`` laid out for per-account scans in one shuffle.

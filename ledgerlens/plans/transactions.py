@@ -22,9 +22,6 @@ from ledgerlens.operators.rules import toggle_by_row
 from ledgerlens.operators.windows import window_aggregate, window_measures
 from ledgerlens.sources.tables import read_table
 
-ALERT_COLUMNS = ["account_id", "txn_id", "ts", "amount"]
-
-
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "transactions")
 
