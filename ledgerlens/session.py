@@ -41,6 +41,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def ensure_state_store(spark: SparkSession) -> None:
+    """Use the RocksDB state store, which ``transformWithStateInPandas`` needs.
+
+    The provider is recorded in each query's checkpoint when it first runs,
+    so this affects new queries only; restarted ones keep their own.
+    """
+    if spark.conf.get(STATE_STORE_CONF) != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerlens import ship_by_value
+from ledgerlens.session import ensure_state_store
 from ledgerlens.functions.render import word_with_count_text
 from ledgerlens.functions.text import first_token, only_spaces, utf8_text, words, ws_tokens
 from ledgerlens.operators.alerts import DEFAULTS, Thresholds
@@ -89,6 +90,7 @@ def drop_replays(df: DataFrame, group: list, id_col: str) -> DataFrame:
     Doubles cross into Python as text so that null and NaN stay apart.
     """
     ship_by_value()
+    ensure_state_store(df.sparkSession)
     schema = df.schema
     doubles = [f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     for c in doubles:

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerlens import ship_by_value
+from ledgerlens.session import ensure_state_store
 from ledgerlens.operators.keyed_process import Context, KeyedFunction, _micros, drive
 
 MACHINE_SCHEMA = T.StructType([T.StructField("blob", T.BinaryType())])
@@ -252,6 +253,7 @@ def keyed_stream(
     after the watermark, so every arriving row advances event time.
     """
     ship_by_value()
+    ensure_state_store(df.sparkSession)
     fn = make_fn()
     schema = df.schema
     if hold:
