@@ -5,6 +5,8 @@ Options:
   --format parquet|text|csv|json          output format (default parquet)
   --text                                  write the job's ``text`` column as text lines
   --merge-key COL[,COL]                   append only rows whose key is not in ``--out``
+  --quarantine PATH                       for the loaders ``load_clean_tables`` and
+                                          ``split_item_feed``: where rejected rows go
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from ledgerlens import session
 from ledgerlens.plans import records, text, topics, transactions
 
 MODULES = (transactions, text, topics, records)
+# Jobs that write two tables themselves: kept rows to --out, rejected rows to
+# --quarantine, merged by key so a rerun adds nothing.
+LOADERS = {"load_clean_tables": transactions, "split_item_feed": records}
 
 
 def find_job(name: str):
@@ -50,10 +55,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--format", default="parquet")
     p.add_argument("--text", action="store_true")
     p.add_argument("--merge-key", default=None)
+    p.add_argument("--quarantine", default=None)
     a = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerlens-{a.job}").getOrCreate()
     session.configure(spark)
+    if a.job in LOADERS:
+        if not a.quarantine:
+            raise SystemExit(f"{a.job} needs --quarantine")
+        getattr(LOADERS[a.job], a.job)(spark, a.root, a.out, a.quarantine)
+        return
     df = find_job(a.job)(spark, a.root)
     if a.text:
         df.select("text").write.mode(a.mode).text(a.out)

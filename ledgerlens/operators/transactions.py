@@ -53,3 +53,10 @@ def clean_by_account(df: DataFrame, bucket, time_col: str = "ts",
     kept = df.filter(F.col("account_id").isNotNull() & F.col(time_col).isNotNull())
     parted = bucketed(kept.select(*(columns or COLUMNS)), ["account_id"], bucket)
     return parted.dropDuplicates(["account_id", BUCKET, "txn_id"])
+
+
+def merge_new(df: DataFrame, existing: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not yet in ``existing`` (a rerun adds nothing)."""
+    if existing is None:
+        return df
+    return df.join(existing.select(*keys), on=keys, how="left_anti")

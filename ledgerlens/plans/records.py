@@ -142,6 +142,31 @@ def sliding_item_count(spark: SparkSession, root: str) -> DataFrame:
     ).select("window_start", "window_end", "id", "count")
 
 
+
+def split_item_feed(spark: SparkSession, root: str, valid_path: str, quarantine_path: str) -> None:
+    """Write valid items to one table and the rest, with reasons, to a quarantine.
+
+    Both tables are keyed by ``seq``; rows already present are skipped, so a
+    rerun adds nothing.
+    """
+    from ledgerlens.operators.transactions import merge_new
+
+    items = _items(spark, root)
+    reason = invalid_reason(F.col("name"), F.col("id"))
+    tagged = items.withColumn("reason", reason)
+    outputs = (
+        (tagged.filter(F.col("reason").isNull()).drop("reason"), valid_path),
+        (tagged.filter(F.col("reason").isNotNull()).select("seq", "name", "id", "reason"),
+         quarantine_path),
+    )
+    for rows, path in outputs:
+        try:
+            existing = spark.read.parquet(path)
+        except Exception:
+            existing = None
+        merge_new(rows, existing, ["seq"]).write.mode("append").parquet(path)
+
+
 # Reference SQL (DuckDB dialect) over ``people``, ``triples`` and ``item_feed``.
 
 ADULTS_SQL = """

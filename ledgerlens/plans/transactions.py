@@ -185,6 +185,26 @@ def keyed_state_processor(spark: SparkSession, root: str) -> DataFrame:
     return toggle_by_row(_raw(spark, root), cancel_timers=True)
 
 
+
+def _existing(spark: SparkSession, path: str):
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def load_clean_tables(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> None:
+    """Merge the landed feed into the clean table and the quarantine table.
+
+    Each table keeps one row per ``txn_id``: rows whose id is already there
+    are skipped, so loading the same input again, or after a stop, adds
+    nothing. Both are Parquet tables appended to in place.
+    """
+    raw = _raw(spark, root)
+    for rows, path in ((tx.clean(raw), clean_path), (tx.quarantine(raw), quarantine_path)):
+        tx.merge_new(rows, _existing(spark, path), ["txn_id"]).write.mode("append").parquet(path)
+
+
 # Reference SQL (DuckDB dialect) over the raw ``transactions`` table, stating
 # what the jobs above return. Tests run these and compare.
 

@@ -225,9 +225,9 @@ def word_count_stream(
     return sinks.start(counts, checkpoint, foreach_batch=commit, output_mode="update")
 
 
-def read_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Text files of a folder as a stream of lines split on LF only."""
-    return spark.readStream.option("lineSep", "\n").option("wholetext", "false").text(folder)
+def read_lines_stream(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:
+    """Text files of a folder as a stream of lines split on ``line_sep`` only."""
+    return spark.readStream.option("lineSep", line_sep).option("wholetext", "false").text(folder)
 
 
 def write_lines(df: DataFrame, column: str, folder: str) -> None:
