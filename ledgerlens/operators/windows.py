@@ -51,6 +51,7 @@ def window_measures(
     slide: str | None,
     keys: Sequence[str],
     measures: dict[str, tuple[str, Column | None]],
+    distinct_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Counts and sums per key over epoch-aligned windows, via panes.
 
@@ -59,7 +60,10 @@ def window_measures(
     are first summed into slide-long panes per key (one shuffle, combined
     map-side), and each pane row, not each input row, is copied into the
     ``size / slide`` windows that contain it. Sums are null when no value was
-    summed.
+    summed. ``distinct_on`` names columns identifying a row whose copies are
+    exact duplicates: copies share a (key, pane) partition, so rows are
+    shuffled once on it, deduplicated there and summed without a further
+    shuffle.
     """
     size_us = _micros(size)
     slide_us = _micros(slide) if slide else size_us
@@ -71,7 +75,12 @@ def window_measures(
     pane = F.floor(F.unix_micros(F.col(time_col)) / F.lit(slide_us)).cast("bigint")
     pane_aggs = [F.count(F.lit(1)).alias(n) if k == "count" else F.sum(e).alias(n)
                  for n, (k, e) in measures.items()]
-    panes = df.filter(F.col(time_col).isNotNull()).groupBy(*keys, pane.alias("_pane")).agg(*pane_aggs)
+    rows = df.filter(F.col(time_col).isNotNull()).withColumn("_pane", pane)
+    if distinct_on:
+        rows = rows.repartition(*[F.col(k) for k in keys], F.col("_pane")).dropDuplicates(
+            [*keys, "_pane", *distinct_on]
+        )
+    panes = rows.groupBy(*keys, "_pane").agg(*pane_aggs)
     if panes_per_window > 1:
         first = F.col("_pane") - F.lit(panes_per_window - 1)
         panes = panes.select("*", F.explode(F.sequence(first, F.col("_pane"))).alias("_start"))

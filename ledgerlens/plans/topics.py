@@ -98,16 +98,19 @@ def topic_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_token_counts(t: DataFrame, size: str, slide: str | None) -> DataFrame:
+    """Token counts per window; copies of a record are dropped inside the
+    (token, pane) partitioning the counts use, so rows shuffle once."""
     return window_measures(
-        t, "timestamp", size, slide, ["token"], {"count": ("count", None)}
+        t, "timestamp", size, slide, ["token"], {"count": ("count", None)},
+        distinct_on=RECORD_ID,
     ).select("window_start", "window_end", "token", "count")
 
 
 def tumbling_first_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Usable records per first token in one-minute windows of record time."""
-    return windowed_token_counts(distinct_tokens(_records(spark, root)), "1 minute", None)
+    return windowed_token_counts(tokens(_records(spark, root)), "1 minute", None)
 
 
 def sliding_first_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Usable records per first token in 5 s windows starting every second."""
-    return windowed_token_counts(distinct_tokens(_records(spark, root)), "5 seconds", "1 second")
+    return windowed_token_counts(tokens(_records(spark, root)), "5 seconds", "1 second")

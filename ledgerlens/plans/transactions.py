@@ -45,23 +45,29 @@ def account_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _account_windows(spark: SparkSession, root: str, size: str, slide: str | None) -> DataFrame:
+    # Copies of a txn_id are identical, so they are dropped inside the
+    # (account, pane) partitioning that the sums use anyway.
+    raw = _raw(spark, root).filter(F.col("account_id").isNotNull() & F.col("ts").isNotNull())
+    return window_measures(
+        raw.select(*tx.COLUMNS), "ts", size, slide, ["account_id"],
+        {"txn_count": ("count", None), "total_amount": ("sum", usable(F.col("amount")))},
+        distinct_on=["txn_id"],
+    )
+
+
 def daily_account_totals(spark: SparkSession, root: str) -> DataFrame:
     """Count and usable amount per account per UTC day of ``ts``."""
-    c = tx.clean(_raw(spark, root))
-    return window_aggregate(
-        c, "ts", "1 day", None, ["account_id"],
-        [F.count(F.lit(1)).alias("txn_count"),
-         F.coalesce(F.sum(usable(F.col("amount"))), F.lit(0.0)).alias("total_amount")],
-    ).select("account_id", "window_start", "window_end", "txn_count", "total_amount")
+    w = _account_windows(spark, root, "1 day", None)
+    return w.select(
+        "account_id", "window_start", "window_end", "txn_count",
+        F.coalesce(F.col("total_amount"), F.lit(0.0)).alias("total_amount"),
+    )
 
 
 def sliding_account_amount(spark: SparkSession, root: str) -> DataFrame:
     """Count and usable amount per account in 5 s windows sliding by 1 s."""
-    c = tx.clean(_raw(spark, root))
-    w = window_measures(
-        c, "ts", "5 seconds", "1 second", ["account_id"],
-        {"txn_count": ("count", None), "total_amount": ("sum", usable(F.col("amount")))},
-    )
+    w = _account_windows(spark, root, "5 seconds", "1 second")
     return w.select(
         "account_id", "window_start", "window_end", "txn_count",
         F.coalesce(F.col("total_amount"), F.lit(0.0)).alias("total_amount"),

@@ -73,3 +73,19 @@ def test_word_count(spark, records):
             want.update(re.findall(r"[a-z0-9_]+", v.lower()))
     got = {r.word: r["count"] for r in topics.topic_word_count(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("size,slide,job", [
+    (60, 60, topics.tumbling_first_token_count),
+    (5, 1, topics.sliding_first_token_count),
+])
+def test_windowed_token_counts(spark, records, size, slide, job):
+    root, first = records
+    want = Counter()
+    for ts, token in _usable_tokens(first).values():
+        sec = ts.replace(tzinfo=None).timestamp() if ts.tzinfo else ts.timestamp()
+        pane = int(sec // slide)
+        for k in range(size // slide):
+            want[((pane - k) * slide, token)] += 1
+    got = {(int(r.window_start.timestamp()), r.token): r["count"] for r in job(spark, root).collect()}
+    assert got == dict(want)
