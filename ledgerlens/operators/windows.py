@@ -63,7 +63,8 @@ def window_measures(
     summed. ``distinct_on`` names columns identifying a row whose copies are
     exact duplicates: copies share a (key, pane) partition, so rows are
     shuffled once on it, deduplicated there and summed without a further
-    shuffle.
+    shuffle. That trades map-side partial sums for one shuffle less, so it
+    suits short panes only: a long pane of a busy key would sit in one task.
     """
     size_us = _micros(size)
     slide_us = _micros(slide) if slide else size_us

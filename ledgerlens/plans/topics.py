@@ -98,12 +98,20 @@ def topic_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_token_counts(t: DataFrame, size: str, slide: str | None) -> DataFrame:
-    """Token counts per window; copies of a record are dropped inside the
-    (token, pane) partitioning the counts use, so rows shuffle once."""
-    return window_measures(
-        t, "timestamp", size, slide, ["token"], {"count": ("count", None)},
-        distinct_on=RECORD_ID,
-    ).select("window_start", "window_end", "token", "count")
+    """Token counts per window of distinct records.
+
+    With a slide, copies of a record are dropped inside the (token, pane)
+    partitioning the counts use, so rows shuffle once; one-second panes hold
+    little even of the commonest token. Without one, records are deduplicated
+    by id first, so the window counts receive only map-side partial counts.
+    """
+    if slide:
+        w = window_measures(t, "timestamp", size, slide, ["token"], {"count": ("count", None)},
+                            distinct_on=RECORD_ID)
+    else:
+        w = window_measures(distinct_records(t), "timestamp", size, slide, ["token"],
+                            {"count": ("count", None)})
+    return w.select("window_start", "window_end", "token", "count")
 
 
 def tumbling_first_token_count(spark: SparkSession, root: str) -> DataFrame:

@@ -46,14 +46,17 @@ def account_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _account_windows(spark: SparkSession, root: str, size: str, slide: str | None) -> DataFrame:
-    # Copies of a txn_id are identical, so they are dropped inside the
-    # (account, pane) partitioning that the sums use anyway.
-    raw = _raw(spark, root).filter(F.col("account_id").isNotNull() & F.col("ts").isNotNull())
-    return window_measures(
-        raw.select(*tx.COLUMNS), "ts", size, slide, ["account_id"],
-        {"txn_count": ("count", None), "total_amount": ("sum", usable(F.col("amount")))},
-        distinct_on=["txn_id"],
-    )
+    measures = {"txn_count": ("count", None), "total_amount": ("sum", usable(F.col("amount")))}
+    if slide:
+        # One-second panes: copies of a txn_id are identical, so they are
+        # dropped inside the (account, pane) partitioning the sums use anyway;
+        # a pane of one second holds little even of the busiest account.
+        raw = _raw(spark, root).filter(F.col("account_id").isNotNull() & F.col("ts").isNotNull())
+        return window_measures(raw.select(*tx.COLUMNS), "ts", size, slide, ["account_id"],
+                               measures, distinct_on=["txn_id"])
+    # Long windows: dedupe by id first, so the window sums receive only
+    # map-side partial sums and a busy account's day never sits in one task.
+    return window_measures(tx.clean(_raw(spark, root)), "ts", size, slide, ["account_id"], measures)
 
 
 def daily_account_totals(spark: SparkSession, root: str) -> DataFrame:
