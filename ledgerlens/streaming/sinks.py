@@ -11,6 +11,7 @@ row from the highest batch wins.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,24 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{BATCH}={batch_id}"
 
 
+def _committed(path: str) -> bool:
+    local = path.removeprefix("file:")
+    return path.startswith(("/", "file:")) and os.path.exists(f"{local}/_SUCCESS")
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows for ``table``, replacing a previous attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_path(table, batch_id))
+    """Write one micro-batch's rows for ``table``.
+
+    A batch that was already written completely (a rerun of the same id after
+    a restart carries the same rows) is left as it is, though the rows are
+    still computed so that stateful steps upstream commit their state; an
+    unfinished attempt of this batch is replaced.
+    """
+    path = batch_path(table, batch_id)
+    if _committed(path):
+        df.write.format("noop").mode("overwrite").save()
+        return
+    df.write.mode("overwrite").format(fmt).save(path)
 
 
 def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
