@@ -37,10 +37,10 @@ def test_alerts_on_another_table(spark):
 
 
 def test_tokenizers_and_sums(spark):
-    df = spark.createDataFrame([("Flink Spark",), ("flink  x",), (None,), ("   ",)], "value string")
+    df = spark.createDataFrame([("Alder Birch",), ("alder  x",), (None,), ("   ",)], "value string")
     words = {r.word: r["count"] for r in api.grouped_sum(api.explode_words(df, "value"), ["word"], "count").collect()}
-    assert words == {"flink": 2, "spark": 1, "x": 1}
+    assert words == {"alder": 2, "birch": 1, "x": 1}
     ws = [r.word for r in api.explode_whitespace(df, "value").collect()]
-    assert ws.count("") == 1 and "Flink" in ws and "flink" in ws
+    assert ws.count("") == 1 and "Alder" in ws and "alder" in ws
     toks = sorted(r.token for r in api.first_token(df, "value").collect())
-    assert toks == ["Flink", "flink"]
+    assert toks == ["Alder", "alder"]

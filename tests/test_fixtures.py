@@ -137,7 +137,7 @@ def test_running_max_max_row(spark, triples_root):
 
 # Text -----------------------------------------------------------------------
 
-LINES = ["Flink Spark Storm", "Flink Flink Flink", "Spark Spark Spark", "Storm Storm Storm",
+LINES = ["Alder Birch Cedar", "Alder Alder Alder", "Birch Birch Birch", "Cedar Cedar Cedar",
          "a b", "a  b", " a", "a b  ", "", "   ", "a\tb c", "Hello, World!", "café_1 x-y",
          "x y", "trailing\r"]
 
@@ -172,7 +172,7 @@ def test_tokenizers(spark, text_root):
 
 def test_word_count_example(spark, text_root):
     counts = {r.word: r["count"] for r in text.word_count(spark, text_root).collect()}
-    assert counts["flink"] == 4 and counts["spark"] == 4 and counts["storm"] == 4
+    assert counts["alder"] == 4 and counts["birch"] == 4 and counts["cedar"] == 4
 
 
 def test_sliding_windows_example(spark):
