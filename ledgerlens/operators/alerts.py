@@ -194,6 +194,9 @@ def strict_pairs(
         .repartition(*part)
         .dropDuplicates([*part, "txn_id"])
         .withColumn("_tm", tm)
+        # One sort serves both windows below: the range window needs only a
+        # prefix of this order.
+        .sortWithinPartitions(*part, "_tm", "txn_id")
     )
 
     w = Window.partitionBy(*part).orderBy("_tm", "txn_id")
