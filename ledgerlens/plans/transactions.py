@@ -289,6 +289,21 @@ WITH {_CLEAN_SQL}, p AS (
 
 ALERTS_STRICT_SQL = _STRICT_SQL + " SELECT account_id, txn_id, ts, amount FROM strict"
 
+ALERTS_STRICT_STALE_DEADLINES_SQL = f"""
+WITH {_CLEAN_SQL}, d AS (
+    SELECT *, min(CASE WHEN amount < 1.0 AND NOT isnan(amount) THEN epoch_us(ts) END) OVER (
+               PARTITION BY account_id ORDER BY ts
+               RANGE BETWEEN INTERVAL 59999999 MICROSECONDS PRECEDING AND CURRENT ROW) AS dl
+    FROM clean
+), p AS (
+    SELECT *, lag(amount) OVER w AS pa, lag(dl) OVER w AS pd
+    FROM d WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id)
+)
+SELECT account_id, txn_id, ts, amount FROM p
+WHERE pa < 1.0 AND NOT isnan(pa) AND amount > 500.0 AND NOT isnan(amount)
+  AND epoch_us(ts) < pd + 60000000
+"""
+
 SMALL_LARGE_PAIRS_SQL = _STRICT_SQL + """
 SELECT account_id, pid AS small_txn_id, pa AS small_amount, txn_id, amount,
        (epoch_us(ts) - epoch_us(pt)) // 1000 AS gap_ms

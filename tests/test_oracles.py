@@ -22,6 +22,8 @@ CASES = {
     "account_running_max": (
         transactions.account_running_max, transactions.ACCOUNT_RUNNING_MAX_SQL),
     "alerts_strict": (transactions.alerts_strict, transactions.ALERTS_STRICT_SQL),
+    "alerts_strict_stale_deadlines": (
+        transactions.alerts_strict_stale_deadlines, transactions.ALERTS_STRICT_STALE_DEADLINES_SQL),
     "small_large_pairs": (transactions.small_large_pairs, transactions.SMALL_LARGE_PAIRS_SQL),
     "transaction_alerts": (transactions.transaction_alerts, transactions.TRANSACTION_ALERTS_SQL),
     "transaction_alerts_arrival_time": (
