@@ -12,8 +12,9 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -24,8 +25,10 @@ from ledgerlens.llm import tables
 
 #: The split pattern of byte-level BPE: contractions, letters, numbers, other signs, white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Texts are split in pieces of so many characters, and so many words are remembered between batches.
-PIECE, REMEMBERED = 1 << 20, 400_000
+#: Texts are split in pieces of so many characters, and words are encoded about so many at a time.
+PIECE, HELD = 1 << 20, 400_000
+#: So many distinct words are remembered from batch to batch.
+REMEMBERED = 400_000
 NEVER = 1 << 62
 
 
@@ -48,7 +51,10 @@ class Tokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {bytes(letters[c] for c in t): i for t, i in model["vocab"].items() if t not in self.special}
         self.bytes = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
-        self.longest = max(map(len, self.ids))
+        self.endings = ahocorasick.Automaton()  # finds all tokens that end at a place; bytes are given as latin-1
+        for token, i in self.ids.items():
+            self.endings.add_word(token.decode("latin-1"), (i, len(token)))
+        self.endings.make_automaton()
         self.merges: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}  # a token's left and right part, and the rank of their merge
         for rank, merge in enumerate(model["merges"]):
@@ -57,7 +63,7 @@ class Tokenizer:
             self.merges.setdefault(pair, rank)
             self.parts.setdefault(self.ids[left + right], (*pair, rank))
         self.follows: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = self.special_words()
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -89,26 +95,22 @@ class Tokenizer:
         """
         path = b""
         last, size = [-1], [0]  # per prefix length: the last token and its length
-        ids, follows, longest = self.ids, self.follows, self.longest
+        follows = self.follows
         for raw, word in sorted((w.encode("utf-8", "replace"), w) for w in words):
             shared, most = 0, min(len(path), len(raw))
             while shared < most and path[shared] == raw[shared]:
                 shared += 1
             del last[shared + 1 :], size[shared + 1 :]
-            for end in range(shared + 1, len(raw) + 1):
-                for start in range(max(0, end - longest), end):
-                    token = ids.get(raw[start:end])
-                    if token is None:
+            for end, (token, length) in self.endings.iter(raw.decode("latin-1")):
+                if end < shared or len(last) > end + 1:
+                    continue  # the prefix is shared with the word before, or its last token is known
+                start = end + 1 - length
+                if start:
+                    fits = follows.get((last[start], token))
+                    if not (self.may_follow(last[start], token) if fits is None else fits):
                         continue
-                    if start:
-                        fits = follows.get((last[start], token))
-                        if fits is None:
-                            fits = self.may_follow(last[start], token)
-                        if not fits:
-                            continue
-                    last.append(token)
-                    size.append(end - start)
-                    break
+                last.append(token)
+                size.append(length)
             path, at, tokens = raw, len(raw), array("I")
             while at:
                 tokens.append(last[at])
@@ -130,22 +132,37 @@ class Tokenizer:
             at += sum(map(len, found))
             size = PIECE
 
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        out = []
-        for part in self.split.split(text) if self.split else [text]:
-            if part in self.special:
-                out.append(np.array([self.special[part]], "<u4").tobytes())
-                continue
-            for words in self.pieces(part):
-                new = set(words).difference(self.words)
-                if new:
-                    if len(self.words) > REMEMBERED:
-                        self.words.clear()
-                        new = set(words)
-                    self.learn(list(new))
-                out.append(b"".join(map(self.words.__getitem__, words)))
-        return b"".join(out)
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        out: list[list[bytes]] = []
+        held: list[tuple[int, list[str]]] = []
+        count = 0
+        for row, text in enumerate(texts):
+            out.append([])
+            for part in self.split.split(text) if self.split else [text]:
+                if part in self.special:
+                    held.append((row, [part]))
+                    continue
+                for words in self.pieces(part):
+                    held.append((row, words))
+                    count += len(words)
+                    if count > HELD:
+                        self.flush(held, out)
+                        held, count = [], 0
+        self.flush(held, out)
+        return [b"".join(x) for x in out]
+
+    def flush(self, held: list[tuple[int, list[str]]], out: list[list[bytes]]) -> None:
+        """Encode words that are new, then append the ids of all held words to their texts."""
+        distinct = set().union(*(words for _, words in held))
+        if len(self.words) > REMEMBERED:
+            self.words = self.special_words()
+        self.learn(list(distinct.difference(self.words)))
+        for row, words in held:
+            out[row].append(b"".join(map(self.words.__getitem__, words)))
+
+    def special_words(self) -> dict[str, bytes]:
+        return {text: array("I", [i]).tobytes() for text, i in self.special.items()}
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that aren't UTF-8 become U+FFFD."""
@@ -181,7 +198,7 @@ def encode(docs: DataFrame, source: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = loaded(shared.value)
         for batch in batches:
-            ids = [tokenizer.encode(x.as_py() or "") for x in batch.column("text")]
+            ids = tokenizer.encode(x.as_py() or "" for x in batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "n_tokens", "ids"],
