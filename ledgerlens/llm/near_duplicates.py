@@ -8,8 +8,7 @@ estimate how many samples differ, which is most precise for high similarity.
 
 Copies and large groups: texts with equal shingle sets are joined into one
 class before any pair is made. Inside a band bucket each class is compared
-with the bucket's first class only; those that stay unlinked are compared in
-further rounds against a new first class among the components still apart.
+with the bucket's first class; only what stays apart is compared further.
 """
 
 from __future__ import annotations
@@ -142,8 +141,9 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     First every member of a band bucket is compared with the bucket's first
     class. Where a bucket then still holds several components, the members
-    outside its largest one are compared with all members of other components,
-    so every pair that shares a band is either inside one component or judged.
+    outside its largest one are compared with one member of that, drawn anew
+    for each bucket, and those still outside with all members of other
+    components. So every pair that shares a band is inside one component or judged.
     """
     entries = classes.select("class", "first_id", "sketch", F.explode("bands").alias("band"))
     leaders = (
@@ -169,24 +169,36 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     links = tables.stored(confirmed(first, sets), "links")
     found = components(links)
 
-    placed = shared.join(found.withColumnRenamed("id", "class"), "class", "left").select(
-        "band", "class", "sketch", F.coalesce("component", "class").alias("component")
-    )
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("band").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("largest"))
-    apart = tables.stored(
-        placed.join(split.where("parts > 1").select("band", F.col("largest.component").alias("largest")), "band"), "apart"
-    )
-    outside = apart.where("component != largest").select(
-        "band", F.col("class").alias("a"), F.col("component").alias("own"), F.col("sketch").alias("other")
+    largest, outside = split_buckets(shared, found)
+    pairs = (
+        largest.groupBy("band").agg(F.min_by(F.struct("class", "sketch"), F.xxhash64("class", "band")).alias("lead"))
+        .join(outside, "band").select("class", "sketch", "lead").distinct()
+        .where(sketch_similarity(F.col("sketch"), F.col("lead.sketch")) >= SIFT)
     )
+    more = confirmed(pairs.select(F.col("class").alias("a"), F.col("lead.class").alias("b")).distinct(), sets)
+    links = tables.stored(links.union(more), "links")
+
+    largest, outside = split_buckets(shared, components(links))
+    apart = outside.select("band", F.col("class").alias("a"), F.col("component").alias("own"), F.col("sketch").alias("other"))
     rest = (
-        outside.join(apart, (outside.band == apart.band) & (F.col("own") != F.col("component")) & near_enough)
+        largest.union(outside).join(apart, "band").where((F.col("own") != F.col("component")) & near_enough)
         .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct()
     )
     return components(links.union(confirmed(rest, sets)))
 
 
+def split_buckets(shared: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the buckets that hold several components: members of the largest one, and all others."""
+    placed = shared.join(found.withColumnRenamed("id", "class"), "class", "left").select(
+        "band", "class", "sketch", F.coalesce("component", "class").alias("component")
+    )
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("band").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
+    members = placed.join(split.where("parts > 1").select("band", F.col("top.component").alias("top")), "band")
+    members = tables.stored(members, "split-buckets")
+    return members.where("component = top").drop("top"), members.where("component != top").drop("top")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: shingle count, component and whether it is the one that stays.
 
