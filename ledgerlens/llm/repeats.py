@@ -34,9 +34,9 @@ from ledgerlens import session
 from ledgerlens.llm import shingles, tables
 
 SPAN, ANCHOR = 50, 16
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Each part of the hash range gets the stretches of about so many bytes of text.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
 U = np.uint64
 
@@ -69,6 +69,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> Stretch
         low = np.minimum(low[:-step], low[step:])
         width += step
     anchor = (low & mask).astype(np.int64)
+    del low, at
     row = np.repeat(np.arange(len(ids)), np.diff(offsets))[:n]
     inside = np.arange(n) + SPAN <= offsets[row + 1]
     windows = np.flatnonzero(inside)

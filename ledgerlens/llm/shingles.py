@@ -48,7 +48,7 @@ class Prefixes:
     """Hashes of any byte range of one buffer in constant time each."""
 
     def __init__(self, data: np.ndarray, codes: np.ndarray):
-        size = max(BLOCK_BYTES * 2, 1 << int(len(data) + 1).bit_length())
+        size = (len(data) // BLOCK_BYTES + 2) * BLOCK_BYTES  # few sizes, so the powers are seldom made anew
         self.inverse = powers(int(BASE_INVERSE), size)
         self.sums = np.zeros(len(data) + 1, U64)
         np.cumsum(codes[data] * powers(int(BASE), size)[: len(data)], out=self.sums[1:])
