@@ -12,12 +12,12 @@ Options:
 from __future__ import annotations
 
 import argparse
-import os
 
 from pyspark.sql import SparkSession
 
 from ledgerlens import session
 from ledgerlens.plans import records, text, topics, transactions
+from ledgerlens.sources.tables import read_existing
 
 MODULES = (transactions, text, topics, records)
 # Jobs that write two tables themselves: kept rows to --out, rejected rows to
@@ -35,15 +35,8 @@ def find_job(name: str):
 
 def merge_new(spark: SparkSession, df, out: str, keys: list[str]):
     """Rows of ``df`` whose key is not yet in the table at ``out``."""
-    local = out.removeprefix("file:")
-    exists = not out.startswith(("/", "file:")) or os.path.isdir(local)
-    if not exists:
-        return df
-    try:
-        current = spark.read.parquet(out).select(*keys)
-    except Exception:
-        return df
-    return df.join(current, on=keys, how="left_anti")
+    current = read_existing(spark, out)
+    return df if current is None else df.join(current.select(*keys), on=keys, how="left_anti")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -140,21 +140,6 @@ class RunningTotal(KeyedFunction):
         yield (row.txn_id, row.account_id, row.ts, row.amount, total, count)
 
 
-class RunningMax(KeyedFunction):
-    """Each triple with the key's largest f2 so far and f1 of its first row."""
-
-    output_schema = "seq BIGINT, f0 INT, f1 INT, f2 INT"
-
-    def process(self, row, ctx: Context) -> Iterable[tuple]:
-        if "f1" not in ctx.state:
-            ctx.state["f1"] = None if pd.isna(row.f1) else int(row.f1)
-        best = ctx.state.get("max")
-        f2 = int(row.f2)
-        best = f2 if best is None else max(best, f2)
-        ctx.state["max"] = best
-        yield (row.seq, row.f0, ctx.state["f1"], best)
-
-
 class TokenRunningCount(KeyedFunction):
     """Each record with how many records of its token came so far."""
 
@@ -164,14 +149,3 @@ class TokenRunningCount(KeyedFunction):
         count = ctx.state.get("count", 0) + 1
         ctx.state["count"] = count
         yield (row.topic, row.partition, row.offset, ctx.key, count)
-
-
-class TokenTotal(KeyedFunction):
-    """The running number of records per token; emits the total after each row."""
-
-    output_schema = "token STRING, total BIGINT"
-
-    def process(self, row, ctx: Context) -> Iterable[tuple]:
-        total = ctx.state.get("total", 0) + 1
-        ctx.state["total"] = total
-        yield (ctx.key, total)

@@ -9,7 +9,7 @@ from ledgerlens.functions.items import invalid_reason, seeded_item_id, valid_ite
 from ledgerlens.functions.render import item_text, person_text, tuple_text
 from ledgerlens.operators.ordered import Prefix, range_bucket, running
 from ledgerlens.operators.windows import window_measures
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_existing, read_table
 
 # Sequence numbers per bucket of a per-key running scan.
 SEQ_BUCKET = 1 << 14
@@ -160,10 +160,7 @@ def split_item_feed(spark: SparkSession, root: str, valid_path: str, quarantine_
          quarantine_path),
     )
     for rows, path in outputs:
-        try:
-            existing = spark.read.parquet(path)
-        except Exception:
-            existing = None
+        existing = read_existing(spark, path)
         merge_new(rows, existing, ["seq"]).write.mode("append").parquet(path)
 
 

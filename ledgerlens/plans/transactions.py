@@ -20,7 +20,7 @@ from ledgerlens.operators.ordered import (
 )
 from ledgerlens.operators.rules import toggle_by_row
 from ledgerlens.operators.windows import window_aggregate, window_measures
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_existing, read_table
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "transactions")
@@ -195,13 +195,6 @@ def keyed_state_processor(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def _existing(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def load_clean_tables(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> None:
     """Merge the landed feed into the clean table and the quarantine table.
 
@@ -211,7 +204,7 @@ def load_clean_tables(spark: SparkSession, root: str, clean_path: str, quarantin
     """
     raw = _raw(spark, root)
     for rows, path in ((tx.clean(raw), clean_path), (tx.quarantine(raw), quarantine_path)):
-        tx.merge_new(rows, _existing(spark, path), ["txn_id"]).write.mode("append").parquet(path)
+        tx.merge_new(rows, read_existing(spark, path), ["txn_id"]).write.mode("append").parquet(path)
 
 
 # Reference SQL (DuckDB dialect) over the raw ``transactions`` table, stating

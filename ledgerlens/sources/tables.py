@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.sources.schemas import SCHEMAS
@@ -43,3 +44,13 @@ def read_table_stream(
         folder, base = os.path.split(local)
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)
+
+
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there. Any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

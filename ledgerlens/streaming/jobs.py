@@ -9,26 +9,20 @@ the query and returns it; ``sinks.run`` waits for an ``availableNow`` run.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from ledgerlens import ship_by_value
 from ledgerlens.session import ensure_state_store
 from ledgerlens.functions.render import word_with_count_text
 from ledgerlens.functions.text import first_token, only_spaces, utf8_text, words, ws_tokens
 from ledgerlens.operators.alerts import DEFAULTS, Thresholds
 from ledgerlens.operators.rules import (
-    RunningMax,
     RunningTotal,
     StrictRule,
     TokenRunningCount,
-    TokenTotal,
     ToggleRule,
 )
 from ledgerlens.operators.transactions import COLUMNS
@@ -40,79 +34,20 @@ from ledgerlens.streaming.keyed import keyed_stream
 
 # Rows of the transaction feed can land up to two days after their event time.
 TRANSACTION_HOLD = "2 days"
-# Buckets of txn_id that carry the replay filter's high-water marks.
-REPLAY_BUCKETS = 1024
 
 
 # Replays -------------------------------------------------------------------
 
-class _HighWater(StatefulProcessor):
-    """Drop rows whose id is not above the highest id already seen in the group.
-
-    Valid when first copies arrive in increasing id order within a group (a
-    transaction id assigned on arrival, a Kafka offset within a partition):
-    a later copy is then never above the high-water mark. The state is one
-    number per group.
-    """
-
-    def __init__(self, id_col: str, group: list[str], columns: list[str]):
-        self.id_col = id_col
-        self.group = group
-        self.columns = columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.mark = handle.getValueState("mark", "mark BIGINT")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        mark = self.mark.get()[0] if self.mark.exists() else None
-        kept = []
-        for pdf in rows:
-            if mark is not None:
-                pdf = pdf[pdf[self.id_col] > mark]
-            # Grouping columns are not part of the rows; restore them from the key.
-            pdf = pdf.assign(**{g: key[i] for i, g in enumerate(self.group) if g not in pdf})
-            kept.append(pdf[self.columns])
-        if not kept:
-            return
-        batch = pd.concat(kept, ignore_index=True).drop_duplicates(subset=[self.id_col])
-        if len(batch):
-            top = int(batch[self.id_col].max())
-            self.mark.update((top if mark is None else max(mark, top),))
-            yield batch
-
-    def close(self) -> None:
-        pass
-
-
-def drop_replays(df: DataFrame, group: list, id_col: str) -> DataFrame:
-    """Keep the first copy of each id using per-group high-water marks.
-
-    Doubles cross into Python as text so that null and NaN stay apart.
-    """
-    ship_by_value()
-    ensure_state_store(df.sparkSession)
-    schema = df.schema
-    doubles = [f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    for c in doubles:
-        df = df.withColumn(c, F.col(c).cast("string"))
-    out = df.groupBy(*group).transformWithStateInPandas(
-        statefulProcessor=_HighWater(id_col, list(group), df.columns),
-        outputStructType=df.schema,
-        outputMode="Append",
-        timeMode="None",
-    )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def distinct_transactions(stream: DataFrame, buckets: int = REPLAY_BUCKETS) -> DataFrame:
-    """First copy of every ``txn_id`` in a transaction stream."""
-    keyed = stream.select(*COLUMNS).withColumn("_g", F.pmod(F.col("txn_id"), F.lit(buckets)))
-    return drop_replays(keyed, ["_g"], "txn_id").drop("_g")
+def distinct_transactions(stream: DataFrame) -> DataFrame:
+    """First copy of every ``txn_id`` in a transaction stream, whatever order they come in."""
+    ensure_state_store(stream.sparkSession)
+    return stream.select(*COLUMNS).dropDuplicates(["txn_id"])
 
 
 def distinct_records(stream: DataFrame) -> DataFrame:
-    """First delivery of every (topic, partition, offset) in a topic stream."""
-    return drop_replays(stream, ["topic", "partition"], "offset")
+    """First delivery of every (topic, partition, offset) in a topic stream, in any order."""
+    ensure_state_store(stream.sparkSession)
+    return stream.dropDuplicates(["topic", "partition", "offset"])
 
 
 # Transactions --------------------------------------------------------------
@@ -186,11 +121,14 @@ def running_max_stream(
     spark: SparkSession, source: str, out_table: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running maximum per key over triples arriving in ``seq`` order."""
+    """Land counted triples in ``out_table``, whatever order they arrive in.
+
+    A row that comes late changes the maxima of rows after it, so these are
+    taken over the landed rows: ``running_max_of(spark.read.parquet(out_table))``.
+    """
     s = read_table_stream(spark, source, "triples", max_files_per_trigger)
     s = s.filter(F.col("f0").isNotNull() & F.col("f2").isNotNull())
-    out = keyed_stream(s, "f0", ["seq"], "seq", RunningMax)
-    return sinks.start(out, checkpoint, path=out_table)
+    return sinks.start(s, checkpoint, path=out_table)
 
 
 def adults_stream(
@@ -292,15 +230,12 @@ def first_token_count_upsert(
     table never double-counts. ``sinks.latest`` reads the table.
     """
     s = distinct_records(read_table_stream(spark, source, "topic_records", max_files_per_trigger))
-    toks = tokens(s)
-    totals = keyed_stream(toks, "token", ["timestamp", "topic", "partition", "offset"],
-                          "timestamp", TokenTotal)
+    totals = tokens(s).groupBy("token").agg(F.count(F.lit(1)).alias("total"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("token").agg(F.max("total").alias("total"))
-        sinks.write_batch(latest, totals_table, batch_id)
+        sinks.write_batch(batch, totals_table, batch_id)
 
-    return sinks.start(totals, checkpoint, foreach_batch=commit)
+    return sinks.start(totals, checkpoint, foreach_batch=commit, output_mode="update")
 
 
 def tumbling_first_token_count_stream(

@@ -84,12 +84,13 @@ def start(
     return w.format(fmt).option("path", path).start()
 
 
-def run(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to drain its input, then stop it."""
-    try:
-        query.awaitTermination(timeout_s)
-    finally:
-        if query.isActive:
-            query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until an ``availableNow`` query has drained its input.
+
+    With ``timeout_s``, a query that isn't done by then is stopped and
+    ``TimeoutError`` raised, since its output is incomplete.
+    """
+    done = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() or True
+    if not done:
+        query.stop()
+        raise TimeoutError(f"the stream was not drained after {timeout_s} seconds")

@@ -17,15 +17,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def roots(*names: str) -> list[str]:
-    base = data_dir()
-    return [os.path.join(base, n) for n in names if os.path.isdir(os.path.join(base, n))]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from ledgerlens import session

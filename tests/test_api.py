@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import roots
+from folders import roots
 from tables import at
 
 from ledgerlens.operators import api

@@ -12,7 +12,7 @@ import math
 import pandas as pd
 import pytest
 import rules_by_row as R
-from conftest import roots
+from folders import roots
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import roots
+from folders import roots
 
 from ledgerlens.__main__ import main
 from ledgerlens.plans import records, transactions

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same, duck
-from conftest import roots
+from folders import roots
 
 from ledgerlens.plans import records, text, transactions
 

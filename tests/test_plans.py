@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import roots
+from folders import roots
 
 from ledgerlens.plans import records, text, topics, transactions
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 import rules_by_row as R
-from conftest import roots
+from folders import roots
 
 from ledgerlens.plans import transactions as P
 

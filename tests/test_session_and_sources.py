@@ -23,7 +23,7 @@ def test_topic_options_read_from_earliest():
 
 
 def test_tables_read_with_declared_schemas(spark):
-    from conftest import roots
+    from folders import roots
 
     root = roots("sf0.001")[0]
     for name, schema in SCHEMAS.items():

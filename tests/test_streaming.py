@@ -8,6 +8,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from tables import at
 
 from ledgerlens.sources.schemas import SCHEMAS
@@ -140,3 +142,24 @@ def test_windowed_counts_close_by_watermark_and_drop_late_lines(spark):
     assert got == {**{(s, "a"): c for s, c in a.items()}, **{(s, "b"): c for s, c in b.items()}}
     lines = {r.value for r in spark.read.text(f"{text}/batch=*").collect()}
     assert "WordWithCount{word='a', count=3}" in lines
+
+
+def test_copies_are_dropped_in_any_order(spark):
+    feed = Feed(spark, "transactions")
+    clean, bad, cp = f"{feed.dir}/clean", f"{feed.dir}/bad", f"{feed.dir}/cp"
+
+    def txn(i):
+        return (i, 7, at(i), 1.0, at(i))
+
+    feed.land([txn(9), txn(2), txn(9)])
+    feed.land([txn(1), txn(2), txn(5)])
+    sinks.run(jobs.transactions_clean_stream(spark, feed.landing, clean, bad, cp, max_files_per_trigger=1))
+    assert sorted(r.txn_id for r in sinks.read_batches(spark, clean).collect()) == [1, 2, 5, 9]
+
+
+def test_an_unfinished_stream_is_an_error(spark):
+    slow = spark.readStream.format("rate").load()
+    query = sinks.start(slow, tempfile.mkdtemp(), foreach_batch=lambda df, i: None, available_now=False)
+    with pytest.raises(TimeoutError):
+        sinks.run(query, timeout_s=0.5)
+    assert not query.isActive

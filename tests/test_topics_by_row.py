@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 import pytest
-from conftest import roots
+from folders import roots
 
 from ledgerlens.plans import topics
 
