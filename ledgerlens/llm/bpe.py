@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.llm import tables
 
@@ -217,7 +218,7 @@ def decode(encoded: DataFrame, source: str) -> DataFrame:
             texts = [tokenizer.decode(x.as_py() or b"") for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return encoded.mapInArrow(run, encoded.schema.add("text", "string"))
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
