@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import shingles, tables
@@ -31,6 +31,8 @@ SKETCH_BITS = 512
 #: of 0.75 the estimate is five standard deviations above it.
 SIFT = 0.55
 PERCENT = 75
+#: Members of a crowded bucket's largest component that stand for it.
+CENTRES = 8
 
 _U = np.uint64
 _MULTIPLIERS = shingles.mix(np.arange(1, SAMPLES + 1, dtype=_U) * shingles.BASE) | _U(1)
@@ -141,9 +143,12 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     First every member of a band bucket is compared with the bucket's first
     class. Where a bucket then still holds several components, the members
-    outside its largest one are compared with one member of that, drawn anew
-    for each bucket, and those still outside with all members of other
-    components. So every pair that shares a band is inside one component or judged.
+    outside its largest one are compared with the ``CENTRES`` most central
+    members of that. Those still outside are paired by their rare shingles. So
+    every similar pair that shares a band is inside one component or judged.
+
+    Central are those whose bands are the most crowded: in a group of edited
+    copies these are closest to the original, and so to all the others.
     """
     entries = classes.select("class", "first_id", "sketch", F.explode("bands").alias("band"))
     leaders = (
@@ -170,23 +175,57 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     found = components(links)
 
     largest, outside = split_buckets(shared, found)
-    pairs = (
-        largest.groupBy("band").agg(F.min_by(F.struct("class", "sketch"), F.xxhash64("class", "band")).alias("lead"))
-        .join(outside, "band").select("class", "sketch", "lead").distinct()
-        .where(sketch_similarity(F.col("sketch"), F.col("lead.sketch")) >= SIFT)
+    crowds = shared.groupBy("class").agg(F.sum("members").alias("crowd"))
+    most_central = Window.partitionBy("band").orderBy(F.desc("crowd"), "class")
+    centres = (
+        largest.join(crowds, "class").withColumn("nth", F.row_number().over(most_central)).where(F.col("nth") <= CENTRES)
+        .select("band", F.col("class").alias("b"), F.col("sketch").alias("other"))
     )
-    more = confirmed(pairs.select(F.col("class").alias("a"), F.col("lead.class").alias("b")).distinct(), sets)
+    pairs = outside.join(centres, "band").where(near_enough).select(F.col("class").alias("a"), "b").distinct()
+    more = confirmed(pairs, sets)
     links = tables.stored(links.union(more), "links")
 
     largest, outside = split_buckets(shared, components(links))
-    apart = outside.select("band", F.col("class").alias("a"), F.col("component").alias("own"), F.col("sketch").alias("other"))
-    rest = (
-        largest.union(outside).join(apart, "band").where((F.col("own") != F.col("component")) & near_enough)
-        .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct()
-    )
+    members = largest.select("class", "component", F.lit(False).alias("apart")).union(outside.select("class", "component", F.lit(True)))
+    rest = rare_pairs(members.groupBy("class", "component").agg(F.max("apart").alias("apart")), sets)
     return components(links.union(confirmed(rest, sets)))
 
 
+def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i, raw in enumerate(batch.column("shingles")):
+            own = pa.array(np.frombuffer(raw.as_buffer(), np.int64))
+            same = pa.array(np.full(len(own), i, np.int32))
+            rest = batch.select(["class", "component", "apart"]).take(same)
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(np.full(len(own), len(own))), own], ["class", "component", "apart", "n", "shingle"])
+
+
+def rare_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that can be similar enough, one of them ``apart``.
+
+    With all sets in one order, rarest shingles first, the places of the first
+    shingle that two sets share bound the size of their intersection. Many
+    edited copies of one text share its common shingles, but those come too late
+    to make a pair. No similar pair is lost.
+    """
+    each = members.join(sets, "class").select("class", "component", "apart", "shingles").mapInArrow(
+        _explode, "class binary, component binary, apart boolean, n long, shingle long"
+    )
+    each = tables.stored(each, "set-members")
+    shared = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    own = Window.partitionBy("class")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle"))
+    begun = each.join(shared, "shingle").withColumn("place", place).where(100 * (F.col("n") - F.col("place") + 1) >= PERCENT * F.col("n"))
+    begun = tables.stored(begun.select("shingle", "class", "component", "apart", "n", (F.col("n") - F.col("place") + 1).alias("ahead")), "set-beginnings")
+    other = begun.select("shingle", F.col("class").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"), F.col("ahead").alias("left"))
+    most = F.least("ahead", "left")
+    return (
+        begun.where("apart").join(other, "shingle")
+        .where((F.col("component") != F.col("other")) & (100 * most >= PERCENT * (F.col("n") + F.col("m") - most)))
+        .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
+    )
+
+
 def split_buckets(shared: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Of the buckets that hold several components: members of the largest one, and all others."""
     placed = shared.join(found.withColumnRenamed("id", "class"), "class", "left").select(
