@@ -253,6 +253,14 @@ def test_passages_with_small_changes_are_found(spark):
     assert {r.doc_id for r in found} <= {7, 11} and all(r.similarity >= 0.75 for r in found)
 
 
+def test_passages_of_rows_that_share_a_doc_id(spark):
+    rng = random.Random(9)
+    passage = " ".join(words(rng, 90))
+    texts = [(1, passage), (2, " ".join(words(rng, 60)) + " " + passage), (2, "a"), (2, passage[:300]), (None, passage), (3, passage)]
+    rows = spark.createDataFrame([(i, t, "", "", 0) for i, t in texts], DOCS)
+    assert (3, 1) in {(r.doc_id, r.source_id) for r in passages.similar_passages(rows).collect()}
+
+
 @pytest.mark.parametrize("values", [[5, 3, 9, 1, 7, 7, 2, 8], [4] * 9, list(range(9))])
 def test_compact_windows_cover_every_passage_once(values):
     place, left, right = passages.compact_windows(np.array(values, np.uint64), 3)
