@@ -46,11 +46,17 @@ def read_table_stream(
     return reader.parquet(path)
 
 
-def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing is there. Any other failure is raised."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system Spark reads."""
     try:
-        return spark.read.parquet(path)
+        spark.read.text(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return False
+    return True
+
+
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there. Any other failure is raised."""
+    return spark.read.parquet(path) if exists(spark, path) else None

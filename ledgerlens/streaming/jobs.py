@@ -71,7 +71,7 @@ def transactions_clean_stream(
         sinks.write_batch(bad, quarantine_table, batch_id)
         batch.unpersist()
 
-    return sinks.start(rows, checkpoint, foreach_batch=commit)
+    return sinks.start(rows, checkpoint, foreach_batch=commit, tables=[clean_table, quarantine_table])
 
 
 def _transaction_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -144,7 +144,7 @@ def adults_stream(
         sinks.write_batch(batch.select("text"), text_folder, batch_id, fmt="text")
         batch.unpersist()
 
-    return sinks.start(s, checkpoint, foreach_batch=commit)
+    return sinks.start(s, checkpoint, foreach_batch=commit, tables=[rows_table, text_folder])
 
 
 def word_count_stream(
@@ -160,7 +160,7 @@ def word_count_stream(
     def commit(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, counts_table, batch_id)
 
-    return sinks.start(counts, checkpoint, foreach_batch=commit, output_mode="update")
+    return sinks.start(counts, checkpoint, foreach_batch=commit, tables=[counts_table], output_mode="update")
 
 
 def read_lines_stream(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:
@@ -204,7 +204,7 @@ def windowed_word_count_stream(
         )
         batch.unpersist()
 
-    return sinks.start(counts, checkpoint, foreach_batch=commit, output_mode="append")
+    return sinks.start(counts, checkpoint, foreach_batch=commit, tables=[rows_table, text_folder], output_mode="append")
 
 
 # Topics ----------------------------------------------------------------------
@@ -235,7 +235,7 @@ def first_token_count_upsert(
     def commit(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, totals_table, batch_id)
 
-    return sinks.start(totals, checkpoint, foreach_batch=commit, output_mode="update")
+    return sinks.start(totals, checkpoint, foreach_batch=commit, tables=[totals_table], output_mode="update")
 
 
 def tumbling_first_token_count_stream(

@@ -5,19 +5,22 @@ their own log, so a restart from the checkpoint never writes a batch twice.
 ``BatchFolders`` does the same for ``foreachBatch`` jobs: every output of
 batch ``n`` is written, in overwrite mode, to ``<table>/batch=<n>``, so
 running a batch again with the same id leaves the table unchanged.
+Both go by batch ids, which start at 0 with every checkpoint, so ``start``
+refuses a new checkpoint for a table that is there already.
 ``latest`` reads such a table as an upserted keyed table: for each key, the
 row from the highest batch wins.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.sources.tables import exists
+
 BATCH = "batch"
 
 
@@ -25,24 +28,13 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{BATCH}={batch_id}"
 
 
-def _committed(path: str) -> bool:
-    local = path.removeprefix("file:")
-    return path.startswith(("/", "file:")) and os.path.exists(f"{local}/_SUCCESS")
-
-
 def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows for ``table``.
+    """Write one micro-batch's rows for ``table``, in place of an earlier attempt at this batch.
 
-    A batch that was already written completely (a rerun of the same id after
-    a restart carries the same rows) is left as it is, though the rows are
-    still computed so that stateful steps upstream commit their state; an
-    unfinished attempt of this batch is replaced.
+    After a restart Spark runs the last batch again on the same input and
+    state, so it writes the same rows.
     """
-    path = batch_path(table, batch_id)
-    if _committed(path):
-        df.write.format("noop").mode("overwrite").save()
-        return
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").format(fmt).save(batch_path(table, batch_id))
 
 
 def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
@@ -69,11 +61,22 @@ def start(
     path: str | None = None,
     fmt: str = "parquet",
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
+    tables: Sequence[str] = (),
     output_mode: str = "append",
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start a streaming write with a checkpoint, to a file sink or a batch function."""
+    """Start a streaming write with a checkpoint, to a file sink or a batch function.
+
+    ``tables`` names what the batch function writes. With a new checkpoint
+    neither these nor ``path`` may exist: batch 0 would replace the table's
+    first batch, or be taken for it and skipped.
+    """
+    spark = df.sparkSession
+    if not exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+        for table in [path] if path else tables:
+            if exists(spark, table):
+                raise ValueError(f"{table} was written with another checkpoint than {checkpoint}")
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         w = w.queryName(name)

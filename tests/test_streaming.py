@@ -163,3 +163,22 @@ def test_an_unfinished_stream_is_an_error(spark):
     with pytest.raises(TimeoutError):
         sinks.run(query, timeout_s=0.5)
     assert not query.isActive
+
+
+@pytest.mark.parametrize("files", [True, False], ids=["file sink", "batch folders"])
+def test_a_new_checkpoint_on_an_existing_table_is_an_error(spark, files):
+    feed = Feed(spark, "triples" if files else "transactions")
+    out, bad = f"{feed.dir}/out", f"{feed.dir}/bad"
+    feed.land([(1, 1, 2, 3)] if files else [_tx(1, 1, 0, 1.0)])
+
+    def run(checkpoint):
+        if files:
+            sinks.run(jobs.running_max_stream(spark, feed.landing, out, checkpoint))
+        else:
+            sinks.run(jobs.transactions_clean_stream(spark, feed.landing, out, bad, checkpoint))
+
+    run(f"{feed.dir}/cp")
+    run(f"{feed.dir}/cp")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run(f"{feed.dir}/other")
+    assert spark.read.parquet(out).count() == 1
