@@ -261,6 +261,28 @@ def test_passages_of_rows_that_share_a_doc_id(spark):
     assert (3, 1) in {(r.doc_id, r.source_id) for r in passages.similar_passages(rows).collect()}
 
 
+def test_passages_with_an_inserted_or_a_missing_word(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(0, 60, 3):
+        passage = words(rng, 70)
+        rows += [(i, passage), (i + 1, [*passage[:35], "more", *passage[35:]]), (i + 2, [*passage[:35], *passage[36:]])]
+    rows = spark.createDataFrame([(i, " ".join(t), "", "", 0) for i, t in rows], DOCS)
+    assert {r.doc_id for r in passages.similar_passages(rows).collect()} == {i for i in range(60) if i % 3}
+
+
+def test_passages_whose_phrase_is_also_in_an_unrelated_text(spark):
+    rng = random.Random(13)
+    texts = []
+    for _ in range(20):
+        passage = words(rng, 60)
+        # The first three texts share no more than some phrases with the passage.
+        texts += [words(rng, 40) + passage[k : k + 20] + words(rng, 40) for k in (0, 20, 40)] + [passage, passage]
+    rows = spark.createDataFrame([(i, " ".join(t), "", "", 0) for i, t in enumerate(texts)], DOCS)
+    found = {(r.doc_id, r.source_id) for r in passages.similar_passages(rows).collect()}
+    assert found == {(i + 4, i + 3) for i in range(0, 100, 5)}
+
+
 @pytest.mark.parametrize("values", [[5, 3, 9, 1, 7, 7, 2, 8], [4] * 9, list(range(9))])
 def test_compact_windows_cover_every_passage_once(values):
     place, left, right = passages.compact_windows(np.array(values, np.uint64), 3)
