@@ -3,7 +3,8 @@
 Centroids come from halving a sample until all parts are small, so lists have
 similar lengths. A vector near a border is filed in several lists. A query walks
 a graph of the centroids in memory and reads only the lists whose centroid is
-not much farther than the nearest one.
+not much farther than the nearest one. Queries that find too few neighbours
+there read more lists, up to all.
 
 Inner products become distances by one more dimension that brings all vectors
 to the same length; queries have 0 there.
@@ -11,7 +12,7 @@ to the same length; queries have 0 there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ SAMPLE_ROWS, LEAF = 40_000, 48
 COPIES, FILE_RATIO = 4, 1.10
 #: A query reads up to LISTS lists within this ratio, found with a beam of BEAM centroids.
 LISTS, READ_RATIO, BEAM, NEIGHBOURS = 64, 1.35, 96, 24
+#: Queries with too few neighbours read so many lists, then so many times more.
+MORE_LISTS = 4
 #: Lists are searched in blocks of about so many vectors.
 BLOCK = 2048
 
@@ -104,7 +107,7 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
-    """For each query row its ``k`` nearest rows of ``vectors`` other than itself, as far as found.
+    """For each query row its ``k`` nearest rows of ``vectors`` other than itself, or all if there are fewer.
 
     Both have ``vec_id`` and ``embedding``. Vectors that are null, zero or hold
     null or infinite parts are left out, and so are those of another length than
@@ -145,6 +148,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
             row, at = np.nonzero(away[:, :LISTS] <= away[:, :1] * READ_RATIO + 1e-9)
             yield pa.RecordBatch.from_arrays([pa.array(found[row, at]), *batch.take(pa.array(row)).columns], ["list", "vec_id", "vector"])
 
+    def choose_more(lists: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            centroids, _ = shared.value
+            for whole in batches:
+                for batch in (whole.slice(i, BLOCK) for i in range(0, len(whole), BLOCK)):
+                    points = matrix(batch.column("vector"))
+                    points = points * (longest / np.linalg.norm(points, axis=1))[:, None]
+                    away = distances(np.column_stack((points, np.zeros(len(points)))), centroids)
+                    best = np.argsort(away, axis=1, kind="stable")[:, :lists]
+                    row = np.repeat(np.arange(len(batch)), best.shape[1])
+                    yield pa.RecordBatch.from_arrays([pa.array(best.ravel()), *batch.take(pa.array(row)).columns], ["list", "vec_id", "vector"])
+
+        return choose
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -168,15 +185,29 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     blocks = filed.join(F.broadcast(lengths), "list").groupBy("list", part.alias("part")).agg(
         F.collect_list("vec_id").alias("ids"), F.collect_list("vector").alias("vectors")
     )
-    wanted = asked.mapInArrow(choose, "list long, vec_id long, vector array<double>")
-    groups = wanted.groupBy("list", F.pmod(F.xxhash64("vec_id"), F.lit(16)).alias("group")).agg(
-        F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("queries")
-    )
-    found = groups.join(blocks, "list").select("ids", "vectors", "query_ids", "queries").mapInArrow(
-        compare, "query_id long, vec_id long, score double"
-    )
+
+    def search(asked: DataFrame, choose: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+        wanted = asked.mapInArrow(choose, "list long, vec_id long, vector array<double>")
+        groups = wanted.groupBy("list", F.pmod(F.xxhash64("vec_id"), F.lit(16)).alias("group")).agg(
+            F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("queries")
+        )
+        found = groups.join(blocks, "list").select("ids", "vectors", "query_ids", "queries").mapInArrow(
+            compare, "query_id long, vec_id long, score double"
+        )
+        return tables.stored(found.distinct(), "neighbours")
+
+    found, lists = search(asked, choose), MORE_LISTS
+    while True:
+        enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= k)
+        short = tables.stored(asked.join(enough, asked["vec_id"] == enough["query_id"], "left_anti"), "short-queries")
+        if short.isEmpty():
+            break
+        found = found.union(search(short, choose_more(lists))).distinct()
+        if lists >= len(centroids):
+            break
+        lists *= MORE_LISTS
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
 

@@ -163,6 +163,14 @@ def test_nearest_finds_most_neighbours_and_skips_odd_vectors(spark):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_nearest_fills_up_from_other_lists(spark):
+    rng = np.random.default_rng(4)
+    few, many = np.eye(8)[0] * 10 + rng.normal(0, 0.01, (10, 8)), np.eye(8)[1] * 10 + rng.normal(0, 0.5, (90, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate((few, many)))], "vec_id long, embedding array<double>")
+    found = nearest.nearest(vectors, vectors).groupBy("query_id").count().collect()
+    assert len(found) == 100 and {r["count"] for r in found} == {20}
+
+
 def test_archives_round_trip(spark):
     page, folder = "<p>é</p>" * 20, session.work_dir(spark, "warc")
     rows = [(4, "http://a.example", page), (2, "http://b.example/\r\nx", page), (9, None, page), (3, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", page)]
