@@ -5,6 +5,8 @@ replacement drawn by a keyed hash. The same entity has the same surrogate in
 every document, two entities never share one, and none is a real entity of the
 corpus: surrogates are checked over all entities and drawn again where they
 clash. Digits stay digits in the same layout, names keep their gender and script.
+A number in another layout or an address in another case is the same entity, and
+a part of a name that stands alone follows the full name in the same document.
 """
 
 from __future__ import annotations
@@ -23,6 +25,19 @@ GIVEN = {
     "greek_f": "Μαρία Ελένη Κατερίνα Σοφία Άννα Ιωάννα Βασιλική Δήμητρα",
     "greek_m": "Γιώργος Γιάννης Δημήτρης Νίκος Κώστας Παναγιώτης Μιχάλης Αλέξανδρος",
 }
+# More given names that are recognised. Those that are also common words are left out.
+KNOWN = {
+    "latin_f": "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Karen Nancy Lisa Betty Margaret Sandra Ashley Kimberly Donna Michelle Carol Amanda "
+    "Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Katherine Catherine Christine Samantha Debra Rachel "
+    "Janet Carolyn Heather Diane Olivia Julie Joyce Victoria Kelly Christina Joan Evelyn Judith Andrea Hannah Megan Jacqueline Martha Gloria Teresa Ann Anne "
+    "Sara Kathryn Janice Jean Abigail Sophia Isabella Charlotte Amelia Mia Claire Camille Chloe Juliette Petra Sabine Monika Ursula Katharina Johanna Lena "
+    "Isabel Ana Rosa Pilar Beatriz Francesca Giulia Chiara Paola Astrid Karin Helena Eva Jane Helen Ruth Lucy Fatima Aisha Priya",
+    "latin_m": "John William Richard Joseph Charles Christopher Matthew Anthony Donald Steven Stephen Andrew Paul Joshua Kenneth Kevin Brian George Timothy Ronald "
+    "Jason Edward Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Jack Dennis Jerry Tyler "
+    "Aaron Jose Adam Nathan Henry Zachary Douglas Peter Kyle Noah Ethan Jeremy Walter Keith Roger Terry Sean Gerald Carl Arthur Lawrence Dylan Jesse Bryan "
+    "Hans Klaus Jürgen Wolfgang Stefan Andreas Markus Sebastian Philipp Jean Jacques François Louis Antoine Nicolas Juan Luis Miguel Javier Antonio Francisco "
+    "Alejandro Giovanni Marco Luca Matteo Giuseppe Erik Lars Sven Simon Tom Mohammed Ahmed Ali Omar Raj",
+}
 # Syllables of invented family names by script.
 SYLLABLES = {
     "latin": "ba bel cor dan fer gar hol kes lan mor nel par ros sal tor ven",
@@ -32,19 +47,63 @@ SYLLABLES = {
 NUMBERS = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
-    "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\d)",
+    # Before phone numbers, which may look like the first groups of a card number.
+    "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\d)|\d{13,19}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,3}(?!\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+    r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|\(0\d{1,4}\)[ ]?\d{3,8}(?:[ -]\d{2,5})?(?!\d)"
+    r"|0\d{1,4}[ /-]\d{5,8}(?!\d)|0\d{2,4}[ /-]\d{3,4}[ -]\d{3,4}(?!\d)|0\d(?:[ .]\d{2}){4}(?!\d)|0\d{8,11}(?!\d)",
 }
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def names(kind: str) -> str:
-    return "(?:" + "|".join(GIVEN[kind].split()) + ")"
+    """A pattern for the given names of a kind, by first letter, so that most words fail at once."""
+    letters: dict[str, set[str]] = {}
+    for name in f"{GIVEN[kind]} {KNOWN.get(kind, '')}".split():
+        letters.setdefault(name[0], set()).add(name[1:])
+    return "(?:" + "|".join(f"{x}(?:{'|'.join(sorted(rest))})" for x, rest in sorted(letters.items())) + ")"
+
+
+WORD = r"(?:[OD]['’])?\p{Lu}\p{Ll}\p{L}*(?:['’-]\p{Lu}\p{L}+)*(?!\p{L})"
+FAMILY = rf"(?:(?:van|von|de|del|della|di|da|dos|der|den|la|le) ){{0,3}}{WORD}"
+#: A given name counts if a family name follows.
+PATTERNS = NUMBERS | {kind: rf"{names(kind)}(?:-\p{{Lu}}\p{{Ll}}+)?(?: \p{{Lu}}\.)? {FAMILY}" for kind in GIVEN}
+#: After a title or an introduction any capitalised words are a name.
+TITLED = rf"(?<=(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora|name is)\.? )(?:\p{{Lu}}\p{{Ll}}+ )?{FAMILY}"
+#: Entities begin where no word or number goes on, which most places fail at once.
+ENTITIES = "|".join(f"(?:{p})" for p in [*PATTERNS.values(), TITLED])
+ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{ENTITIES})"
+#: Also single capitalised words, which may be a part of a name.
+MENTIONS = rf"(?<![\p{{L}}\p{{N}}])(?:{ENTITIES}|{FAMILY}(?![\p{{L}}\p{{N}}._%+'’-]*@))"
 
 
-#: A given name counts if a capitalised family name follows.
-PATTERNS = NUMBERS | {kind: rf"{names(kind)} \p{{Lu}}\p{{Ll}}+(?!\p{{L}})" for kind in GIVEN}
-#: Entities begin where no word or number goes on, which most places fail at once.
-ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
+def identity(entity: Column) -> Column:
+    """What all spellings of an entity share: a lower-case address, or a number's country code and digits."""
+    code = F.regexp_extract(entity, COUNTRY, 0)
+    digits = F.regexp_replace(F.substring(entity, F.length(code) + 1, F.length(entity)), r"\D", "")
+    return (
+        F.when(entity.contains("@"), F.lower(entity)).when(entity.rlike(rf"^(?:{NUMBERS['ip']})$") | entity.rlike(r"^\p{L}"), entity)
+        .otherwise(F.when(code != "", F.concat(code, F.lit(" "), digits)).otherwise(digits))
+    )
+
+
+def laid_out(entity: Column, number: Column) -> Column:
+    """The digits of ``number`` in the layout of ``entity``."""
+    digits = F.regexp_replace(number, r"\D", "")
+
+    def digit(c: Column, i: Column) -> Column:
+        place = F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), r"\D", ""))
+        return F.when(c.rlike(r"\d"), F.substring(digits, place, F.lit(1))).otherwise(c)
+
+    return F.array_join(F.transform(F.split(entity, ""), digit), "")
+
+
+def plausible(entity: Column) -> Column:
+    """False for a long number that is no card number: not of 16 digits, and with a wrong check digit."""
+    digits = F.reverse(F.regexp_replace(entity, r"\D", ""))
+    doubled = F.transform(F.split(digits, ""), lambda c, i: F.coalesce(c.cast("int"), F.lit(0)) * (i % 2 + 1))
+    total = F.aggregate(doubled, F.lit(0), lambda s, x: s + F.when(x > 9, x - 9).otherwise(x))
+    return ~entity.rlike(rf"^(?:{NUMBERS['card']})$") | entity.rlike(rf"^(?:{NUMBERS['phone']})$") | (F.length(digits) == 16) | (total % 10 == 0)
 
 
 def drawn(key: str, entity: Column, attempt: Column, place: int) -> Column:
@@ -76,6 +135,11 @@ def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column
         family = F.initcap(F.concat(*(pick(syllables, drawn(key, entity, attempt, i)) for i in range(1, 5))))
         more = F.when(attempt > 3, pick(syllables, drawn(key, entity, attempt, 5))).otherwise("")
         out = out.when(kind == name, F.concat(pick(given, drawn(key, entity, attempt, 0)), F.lit(" "), family, more))
+    for script, syllables in SYLLABLES.items():
+        more = F.when(attempt > 3, pick(syllables, drawn(key, entity, attempt, 5))).otherwise("")
+        family = F.initcap(F.concat(*(pick(syllables, drawn(key, entity, attempt, i)) for i in range(1, 5)), more))
+        given = pick(f"{GIVEN[f'{script}_f']} {GIVEN[f'{script}_m']}", drawn(key, entity, attempt, 0))
+        out = out.when(kind == script, F.when(entity.contains(" "), F.concat(given, F.lit(" "), family)).otherwise(family))
     return out.otherwise(F.array_join(layout, ""))
 
 
@@ -83,6 +147,8 @@ def kind_of(entity: Column) -> Column:
     out = F.when(F.lit(False), "")
     for kind, pattern in PATTERNS.items():
         out = out.when(entity.rlike(f"^(?:{pattern})$"), kind)
+    for script, letters in (("cyrillic", r"^\p{IsCyrillic}"), ("greek", r"^\p{IsGreek}"), ("latin", r"^\p{L}")):
+        out = out.when(entity.rlike(letters), script)
     return out.otherwise("card")
 
 
@@ -116,21 +182,28 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     by their text.
     """
     row = F.xxhash64("doc_id", "text")
-    found = tables.stored(
-        docs.select(row.alias("_row"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), 0))).alias("entity")).distinct(),
-        "entities",
-    )
+    found = docs.select(row.alias("_row"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), 0))).alias("spelling")).distinct()
+    found = tables.stored(found.where(plausible(F.col("spelling"))).withColumn("entity", identity(F.col("spelling"))), "entities")
     given = surrogates(found.select("entity").distinct(), key)
-    known = found.join(given, "entity").groupBy("_row").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_known")
+    is_name = F.col("spelling").rlike(r"^\p{L}[^@]*$")
+    is_number = ~is_name & ~F.col("entity").contains("@") & ~F.col("entity").contains(".")
+    put_in = F.when(is_number, laid_out(F.col("spelling"), F.col("surrogate"))).otherwise(F.col("surrogate"))
+    # The parts of a full name come first, so that a family name after a title follows it too.
+    first, rest = r"^(\S+) ", r"^\S+ (?:\p{Lu}\. )?(.+)$"
+    parts = [F.struct(F.regexp_extract("spelling", p, 1).alias("spelling"), F.lit(0).alias("order"), F.regexp_extract("surrogate", p, 1).alias("surrogate")) for p in (first, rest)]
+    whole = F.struct("spelling", F.lit(1).alias("order"), put_in.alias("surrogate"))
+    spellings = F.when(is_name & F.col("spelling").contains(" "), F.array(whole, *parts)).otherwise(F.array(whole))
+    known = (
+        found.join(given, "entity").select("_row", F.inline(spellings)).groupBy("_row", "spelling").agg(F.min(F.struct("order", "surrogate")).alias("best"))
+        .groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("spelling", "best.surrogate"))).alias("_known"))
     )
     has_any = F.col("_known").isNotNull()
-    put = F.transform("_entities", lambda e, i: F.concat(F.element_at(F.col("_known"), e), F.element_at(F.col("_gaps"), i + 2)))
+    put = F.transform("_entities", lambda e, i: F.concat(F.coalesce(F.try_element_at(F.col("_known"), e), e), F.element_at(F.col("_gaps"), i + 2)))
     return (
         docs.drop("n_replaced").withColumn("_row", row).join(known, "_row", "left")
-        .withColumn("_entities", F.when(has_any, F.regexp_extract_all("text", F.lit(ANY), 0)))
-        .withColumn("_gaps", F.when(has_any, F.split("text", ANY, -1)))
-        .withColumn("n_replaced", F.when(has_any, F.size("_entities")).otherwise(0))
+        .withColumn("_entities", F.when(has_any, F.regexp_extract_all("text", F.lit(MENTIONS), 0)))
+        .withColumn("_gaps", F.when(has_any, F.split("text", MENTIONS, -1)))
+        .withColumn("n_replaced", F.when(has_any, F.size(F.filter("_entities", lambda e: F.map_contains_key("_known", e)))).otherwise(0))
         .withColumn("text", F.when(has_any, F.concat(F.element_at("_gaps", 1), F.array_join(put, ""))).otherwise(F.col("text")))
         .drop("_row", "_known", "_entities", "_gaps")
     )

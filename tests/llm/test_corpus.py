@@ -241,6 +241,20 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({out[i] for i in range(6, 56)}) == 50
 
 
+def test_surrogates_for_every_layout_and_mention(spark):
+    # Invented people and addresses; the numbers are test numbers.
+    private = ["555-123-4567", "030 1234567", "3782 822463 10005", "378282246310005", "John Smith", "Mary Jones", "Anna McDonald", "Anna O'Brien"]
+    texts = [f"see {x} there" for x in private]
+    texts += ["Anna Keller came. Later Keller left, and Dr. Keller too.", "Ask Dr. Zorbel now", "A@X.org a@x.org", "(310) 555-0101 or 310-555-0101", "id 123456789012345 stays", "0123 4567 8901 2345 12 apples"]
+    rows = spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(texts)], DOCS)
+    out = [r.text for r in surrogates.with_surrogates(rows, "k").orderBy("doc_id").collect()]
+    assert [x for x, t in zip(private, out) if x in t or x.split()[-1] in t or not re.fullmatch("see .+ there", t)] == []
+    family = re.match(r"\w+ (\w+) came", out[8])[1]
+    assert "Keller" not in out[8] and out[8].count(family) == 3 and "Zorbel" not in out[9]
+    assert len(set(out[10].split())) == 1 and len({re.sub(r"\D", "", x) for x in out[11].split(" or ")}) == 1
+    assert out[12] == texts[12] and re.fullmatch(r"(\d{4} ){4}12 apples", out[13]) and "2345" not in out[13]
+
+
 def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     from pyspark.sql import functions as F
 
