@@ -37,6 +37,11 @@ KNOWN = {
     "Aaron Jose Adam Nathan Henry Zachary Douglas Peter Kyle Noah Ethan Jeremy Walter Keith Roger Terry Sean Gerald Carl Arthur Lawrence Dylan Jesse Bryan "
     "Hans Klaus Jürgen Wolfgang Stefan Andreas Markus Sebastian Philipp Jean Jacques François Louis Antoine Nicolas Juan Luis Miguel Javier Antonio Francisco "
     "Alejandro Giovanni Marco Luca Matteo Giuseppe Erik Lars Sven Simon Tom Mohammed Ahmed Ali Omar Raj",
+    "cyrillic_f": "Екатерина Анастасия Дарья Юлия Людмила Галина Валентина Нина Оксана Виктория Ксения Евгения Александра Полина Алина Маргарита Лариса Тамара Софья",
+    "cyrillic_m": "Александр Владимир Дмитро Виктор Юрий Игорь Олег Борис Максим Артём Артем Роман Константин Антон Денис Кирилл Никита Евгений Василий Григорий Пётр Петр "
+    "Фёдор Степан Георгий Леонид Анатолий Валерий Вячеслав Станислав Илья Егор",
+    "greek_f": "Αικατερίνη Ευαγγελία Αναστασία Παναγιώτα Γεωργία Χριστίνα Αγγελική Κωνσταντίνα Ειρήνη Αλεξάνδρα Φωτεινή Ευγενία Παρασκευή Ζωή Δέσποινα",
+    "greek_m": "Γεώργιος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος Βασίλης Βασίλειος Αθανάσιος Θανάσης Σπύρος Ανδρέας Πέτρος Στέφανος Θεόδωρος Αντώνης Ηλίας Μάριος Στέλιος Παύλος",
 }
 # Syllables of invented family names by script.
 SYLLABLES = {
@@ -49,11 +54,12 @@ NUMBERS = {
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     # Before phone numbers, which may look like the first groups of a card number.
     "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\d)|\d{13,19}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,3}(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ ]?\(0\))?(?:[ ./-]?\d{2,4}){2,5}(?!\d)"
     r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|\(0\d{1,4}\)[ ]?\d{3,8}(?:[ -]\d{2,5})?(?!\d)"
-    r"|0\d{1,4}[ /-]\d{5,8}(?!\d)|0\d{2,4}[ /-]\d{3,4}[ -]\d{3,4}(?!\d)|0\d(?:[ .]\d{2}){4}(?!\d)|0\d{8,11}(?!\d)",
+    r"|0\d{1,4}[ /-]\d{5,8}(?!\d)|0\d{2,4}[ /-]\d{3,4}[ -]\d{3,4}(?!\d)|0\d{1,3}[ /]\d{3}[ ]\d{2}[ ]\d{2}(?!\d)|0\d(?:[ .]\d{2}){4}(?!\d)|0\d{8,11}(?!\d)",
 }
-COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: A country code, or the 1 before a North American number.
+COUNTRY = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|1(?=[ .-]))"
 
 
 def names(kind: str) -> str:
@@ -65,31 +71,41 @@ def names(kind: str) -> str:
 
 
 WORD = r"(?:[OD]['’])?\p{Lu}\p{Ll}\p{L}*(?:['’-]\p{Lu}\p{L}+)*(?!\p{L})"
-FAMILY = rf"(?:(?:van|von|de|del|della|di|da|dos|der|den|la|le) ){{0,3}}{WORD}"
-#: A given name counts if a family name follows.
-PATTERNS = NUMBERS | {kind: rf"{names(kind)}(?:-\p{{Lu}}\p{{Ll}}+)?(?: \p{{Lu}}\.)? {FAMILY}" for kind in GIVEN}
+PARTICLES = r"(?:(?:van|von|de|del|della|di|da|dos|der|den|la|le) ){0,3}"
+FAMILY = PARTICLES + WORD
+PATRONYMIC = r"\p{Lu}\p{Ll}+(?:вич|вна|чна)"
+
+
+def full_name(kind: str) -> str:
+    """A given name counts if a family name follows, also after initials and further given names."""
+    given = names(kind)
+    return rf"{given}(?:-\p{{Lu}}\p{{Ll}}+)?(?: (?:\p{{Lu}}\.|{PATRONYMIC}|{given}(?!\p{{L}}))){{0,2}} {FAMILY}"
+
+
+PATTERNS = NUMBERS | {kind: full_name(kind) for kind in GIVEN}
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Doctor|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа|доктор|профессор|г-н|г-жа|κύριος|κύριε|κυρία"
 #: After a title or an introduction any capitalised words are a name.
-TITLED = rf"(?<=(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora|name is)\.? )(?:\p{{Lu}}\p{{Ll}}+ )?{FAMILY}"
+TITLED = rf"(?<=(?:{TITLES}|name is)\.? )(?!(?:{TITLES})(?!\p{{L}}))(?:\p{{Lu}}\p{{Ll}}+ )?{FAMILY}"
 #: Entities begin where no word or number goes on, which most places fail at once.
 ENTITIES = "|".join(f"(?:{p})" for p in [*PATTERNS.values(), TITLED])
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{ENTITIES})"
 #: Also single capitalised words, which may be a part of a name.
-MENTIONS = rf"(?<![\p{{L}}\p{{N}}])(?:{ENTITIES}|{FAMILY}(?![\p{{L}}\p{{N}}._%+'’-]*@))"
+MENTIONS = rf"(?<![\p{{L}}\p{{N}}])(?:{ENTITIES}|{WORD}(?![\p{{L}}\p{{N}}._%+'’-]*@))"
 
 
 def identity(entity: Column) -> Column:
-    """What all spellings of an entity share: a lower-case address, or a number's country code and digits."""
-    code = F.regexp_extract(entity, COUNTRY, 0)
-    digits = F.regexp_replace(F.substring(entity, F.length(code) + 1, F.length(entity)), r"\D", "")
+    """What all spellings of an entity share: a lower-case address, or a number's digits without country code and leading 0."""
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_replace(entity, COUNTRY, ""), r"\D", ""), "^0", "")
     return (
         F.when(entity.contains("@"), F.lower(entity)).when(entity.rlike(rf"^(?:{NUMBERS['ip']})$") | entity.rlike(r"^\p{L}"), entity)
-        .otherwise(F.when(code != "", F.concat(code, F.lit(" "), digits)).otherwise(digits))
+        .otherwise(digits)
     )
 
 
 def laid_out(entity: Column, number: Column) -> Column:
-    """The digits of ``number`` in the layout of ``entity``."""
-    digits = F.regexp_replace(number, r"\D", "")
+    """The digits of ``number`` in the layout of ``entity``, which keeps what it has before them, such as a country code."""
+    own = F.regexp_replace(entity, r"\D", "")
+    digits = F.concat(F.substring(own, F.lit(1), F.length(own) - F.length(number)), number)
 
     def digit(c: Column, i: Column) -> Column:
         place = F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), r"\D", ""))
@@ -100,10 +116,8 @@ def laid_out(entity: Column, number: Column) -> Column:
 
 def plausible(entity: Column) -> Column:
     """False for a long number that is no card number: not of 16 digits, and with a wrong check digit."""
-    digits = F.reverse(F.regexp_replace(entity, r"\D", ""))
-    doubled = F.transform(F.split(digits, ""), lambda c, i: F.coalesce(c.cast("int"), F.lit(0)) * (i % 2 + 1))
-    total = F.aggregate(doubled, F.lit(0), lambda s, x: s + F.when(x > 9, x - 9).otherwise(x))
-    return ~entity.rlike(rf"^(?:{NUMBERS['card']})$") | entity.rlike(rf"^(?:{NUMBERS['phone']})$") | (F.length(digits) == 16) | (total % 10 == 0)
+    digits = F.regexp_replace(entity, r"\D", "")
+    return ~entity.rlike(rf"^(?:{NUMBERS['card']})$") | entity.rlike(rf"^(?:{NUMBERS['phone']})$") | (F.length(digits) == 16) | F.call_function("luhn_check", digits)
 
 
 def drawn(key: str, entity: Column, attempt: Column, place: int) -> Column:
@@ -189,8 +203,12 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     is_number = ~is_name & ~F.col("entity").contains("@") & ~F.col("entity").contains(".")
     put_in = F.when(is_number, laid_out(F.col("spelling"), F.col("surrogate"))).otherwise(F.col("surrogate"))
     # The parts of a full name come first, so that a family name after a title follows it too.
-    first, rest = r"^(\S+) ", r"^\S+ (?:\p{Lu}\. )?(.+)$"
-    parts = [F.struct(F.regexp_extract("spelling", p, 1).alias("spelling"), F.lit(0).alias("order"), F.regexp_extract("surrogate", p, 1).alias("surrogate")) for p in (first, rest)]
+    given_name, family = r"^(\S+) ", r"^\S+ (.+)$"
+    patterns = {r"^(\p{Lu}\S*) ": given_name, rf"^(.+?) {FAMILY}$": given_name, rf" ({FAMILY})$": family, rf" ({WORD})$": family}
+    parts = [
+        F.struct(F.regexp_extract("spelling", p, 1).alias("spelling"), F.lit(0).alias("order"), F.regexp_extract("surrogate", q, 1).alias("surrogate"))
+        for p, q in patterns.items()
+    ]
     whole = F.struct("spelling", F.lit(1).alias("order"), put_in.alias("surrogate"))
     spellings = F.when(is_name & F.col("spelling").contains(" "), F.array(whole, *parts)).otherwise(F.array(whole))
     known = (

@@ -255,6 +255,21 @@ def test_surrogates_for_every_layout_and_mention(spark):
     assert out[12] == texts[12] and re.fullmatch(r"(\d{4} ){4}12 apples", out[13]) and "2345" not in out[13]
 
 
+def test_surrogates_for_longer_names_and_numbers_with_a_country_code(spark):
+    # Invented people and numbers.
+    texts = [
+        "Mary Jane Watson left; Watson is here", "Иван Петрович Сидоров и Сидоров", "un livre de Anna Keller", "Frau Dr. Zorbel said so", "Дарья Лунина", "Χρήστος Λάμπρου",
+        "+1 (310) 555-0101, 310-555-0101, 1-310-555-0101", "+49 30 1234567, +49 (0)30 1234567, 030 1234567", "044 668 18 00", "0000 0000 0000 0000",
+    ]
+    rows = spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(texts)], DOCS)
+    out = [r.text for r in surrogates.with_surrogates(rows, "k").orderBy("doc_id").collect()]
+    private = "Mary Jane Watson Петрович Сидоров Anna Keller Zorbel Дарья Лунина Χρήστος Λάμπρου 5550101 1234567".split()
+    assert [x for x in private for t in out if x in t or x in re.sub(r"\D", "", t)] == []
+    assert out[3].startswith("Frau Dr. ") and out[8] != texts[8]
+    for text, code, length in ((out[6], "+1 ", 10), (out[7], "+49 ", 9)):
+        assert text.startswith(code) and len({re.sub(r"\D", "", x)[-length:] for x in text.split(", ")}) == 1
+
+
 def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     from pyspark.sql import functions as F
 
