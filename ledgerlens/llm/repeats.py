@@ -15,7 +15,9 @@ with a smaller doc_id. All such strings are found, in four steps:
 4. Every shard gets its own findings back and is cut.
 
 Within a shard, and so within a run, equal stretches are merged first. A passage
-that a third of all documents share is sent once per shard.
+that a third of all documents share is sent once per shard. An anchor that very
+many stretches share, each in other surroundings, would fill a part by itself:
+its windows are sent one by one, under the hash of all their 50 bytes.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SPAN, ANCHOR = 50, 16
 SHARD_BYTES = 2 << 20
 #: Each part of the hash range gets the stretches of about so many bytes of text.
 PART_BYTES = 8 << 20
+#: An anchor is common when samples of so many bytes from each shard have it so many times: about a quarter of a part.
+SAMPLE_BYTES, COMMON = SHARD_BYTES // 32, 1000
 NO_ID = np.iinfo(np.int64).max
 U = np.uint64
 
@@ -44,7 +48,7 @@ RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 class Stretches(NamedTuple):
-    """Runs of windows with one anchor; those that repeat a smaller doc_id's in the same shard are marked."""
+    """Runs of windows with one anchor, or single windows of a common one; those that repeat a smaller doc_id's in the same shard are marked."""
 
     anchor: np.ndarray
     content: np.ndarray
@@ -54,7 +58,7 @@ class Stretches(NamedTuple):
     known: np.ndarray
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> Stretches:
+def stretches(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, common: np.ndarray) -> Stretches:
     n = len(data) - SPAN + 1
     if n <= 0:
         return Stretches(*(np.zeros(0, t) for t in (U, U, np.int64, np.int64, np.int64, bool)))
@@ -74,12 +78,20 @@ def stretches(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> Stretch
     inside = np.arange(n) + SPAN <= offsets[row + 1]
     windows = np.flatnonzero(inside)
     if not len(windows):
-        return stretches(data[:0], offsets[:1], ids[:0])
+        return stretches(data[:0], offsets[:1], ids[:0], common)
     new = np.concatenate(([True], (np.diff(anchor[windows]) != 0) | (np.diff(row[windows]) != 0)))
     start = windows[new]
     end = windows[np.concatenate((new[1:], [True]))] + SPAN
-    key, doc = grams[anchor[start]], ids[row[start]]
+    single = np.isin(grams[anchor[start]], common)
+    if single.any():
+        n_windows = np.where(single, end - start - SPAN + 1, 1)
+        first = np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
+        start, end, single = (np.repeat(x, n_windows) for x in (start, end, single))
+        start = start + np.arange(len(start)) - first
+        end = np.where(single, start + SPAN, end)
+    doc = ids[row[start]]
     content = shingles.mix(prefixes.ranges(start, end) + (anchor[start] - start).astype(U))
+    key = np.where(single, content, grams[anchor[start]])
     _, later = merged(key, content, doc)
     return Stretches(key, content, start, end, doc, later)
 
@@ -175,8 +187,14 @@ class Shards:
             ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
             data, offsets = shingles.utf8(batch.column("text"))
             for a, b in shingles.blocks(offsets, SHARD_BYTES):
-                name = self.write(ids[a:b], offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]])
-                yield pa.RecordBatch.from_pydict({"shard": [name], "size": [int(offsets[b] - offsets[a])]})
+                own, text = offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]]
+                name = self.write(ids[a:b], own, text)
+                at = int(name, 16) % max(len(text) - SAMPLE_BYTES + 1, 1)
+                some = text[at : at + SAMPLE_BYTES]
+                anchors = stretches(some, np.clip(own - at, 0, len(some)), ids[a:b], np.zeros(0, U)).anchor
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name]), pa.array([len(text)], pa.int64()), pa.array([anchors.view(np.int64)], pa.list_(pa.int64()))], ["shard", "size", "anchors"]
+                )
 
 
 def packed(array: np.ndarray) -> bytes:
@@ -196,14 +214,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     shards = Shards(session.work_dir(spark, "text-shards"))
-    listed = tables.stored(docs.select("doc_id", "text").mapInArrow(shards.save, "shard string, size long"), "shards")
+    listed = tables.stored(docs.select("doc_id", "text").mapInArrow(shards.save, "shard string, size long, anchors array<long>"), "shards")
     parts = int((listed.agg(F.sum("size")).first()[0] or 0) // PART_BYTES) + 1
+    often = listed.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where(F.col("count") >= COMMON)
+    common = often.select("anchor").toArrow().column("anchor").to_numpy().view(U)  # few, as each has a large share of a part
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch.column("shard").to_pylist():
                 ids, offsets, data = shards.read(name)
-                found = stretches(data, offsets, ids)
+                found = stretches(data, offsets, ids, common)
                 number = np.flatnonzero(~found.known)
                 part = (found.anchor[number] % U(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
@@ -227,7 +247,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def pieces(found: pa.Table) -> pa.Table:
         name = found.column("shard")[0].as_py()
         ids, offsets, data = shards.read(name)
-        own = stretches(data, offsets, ids)
+        own = stretches(data, offsets, ids, common)
         number = joined(found.column("partly"), np.uint32)
         part = (own.anchor[number] % U(parts)).astype(np.int64)
         rows = []
@@ -252,7 +272,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(found: pa.Table) -> pa.Table:
         ids, offsets, data = shards.read(found.column("shard")[0].as_py())
-        own = stretches(data, offsets, ids)
+        own = stretches(data, offsets, ids, common)
         number = np.concatenate((np.flatnonzero(own.known), joined(found.column("whole"), np.uint32)))
         windows = joined(found.column("windows"), np.int64)
         depth = np.bincount(np.concatenate((own.start[number], windows)), minlength=len(data) + 1)
@@ -266,7 +286,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         types = (*[pa.int64()] * 4, pa.binary())
         return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), types)], [c.split()[0] for c in RESULT.split(", ")])
 
-    runs = listed.repartition(parts, "shard").mapInArrow(
+    runs = listed.select("shard").repartition(parts, "shard").mapInArrow(
         send, "part long, shard string, anchor binary, content binary, doc binary, number binary"
     )
     found = tables.stored(runs.groupBy("part").applyInArrow(merge, "shard string, whole binary, partly binary"), "repeats")

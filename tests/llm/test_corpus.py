@@ -97,7 +97,9 @@ def test_exact_duplicates_over_two_deliveries(spark, docs):
     assert [(r.doc_id, r.text) for r in exact_duplicates.distinct_documents(later, reopened).collect()] == [(-2, "new")]
 
 
-def test_repeats_match_every_window(docs):
+@pytest.mark.parametrize("common", [repeats.COMMON, 1])
+def test_repeats_match_every_window(docs, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     rows = [(d, t.encode()) for d, t in named(docs)]
     first = {}
     for d, t in rows:
@@ -115,6 +117,21 @@ def test_repeats_match_every_window(docs):
     assert sorted(got) == sorted(want) and sum(x[2] for x in want) > 1000
 
 
+def test_windows_of_a_common_anchor_are_spread():
+    rng = np.random.default_rng(5)
+    texts = rng.integers(97, 123, (400, 160)).astype(np.uint8)
+    texts[:, 60:100] = texts[0, 60:100]  # too short to be a repeat
+    rows = texts.ravel(), np.arange(401) * 160, np.arange(400)
+    keys, counts = np.unique(repeats.stretches(*rows, np.zeros(0, np.uint64)).anchor, return_counts=True)
+    assert counts.max() > 300  # in some texts a neighbouring string has a smaller hash
+    found = repeats.stretches(*rows, keys[counts >= 100])
+    assert np.unique(found.anchor, return_counts=True)[1].max() < 100
+    covered = np.zeros(texts.size, int)
+    for a, b in zip(found.start, found.end):
+        covered[a : b - 49] += 1
+    assert (covered.reshape(400, 160)[:, :111] == 1).all() and covered.sum() == 400 * 111
+
+
 def test_suffix_array_orders_suffixes():
     data = np.frombuffer(b"abracadabra" * 9 + b"banana" * 20, np.uint8)
     order, _ = repeats.suffix_array(data, 50)
