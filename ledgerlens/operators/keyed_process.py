@@ -13,7 +13,8 @@ uses the same functions on ``transformWithStateInPandas``.
 
 Rows of one key are processed in one task because each row's outcome depends
 on all earlier rows of that key; use the window-based operators where the
-logic can be stated as a scan, since those split hot keys.
+logic can be stated as a scan, since those split hot keys. A rule whose memory
+is short can be cut into pieces instead (``ledgerlens.operators.chained``).
 """
 
 from __future__ import annotations
@@ -87,6 +88,10 @@ class KeyedFunction:
     def on_timer(self, when: int, ctx: Context) -> Iterable[tuple]:
         return ()
 
+    def on_end(self, ctx: Context) -> Iterable[tuple]:
+        """After the key's last row in a batch run, before the timers that are left fire."""
+        return ()
+
 
 def _micros(series: pd.Series) -> pd.Series:
     if pd.api.types.is_datetime64_any_dtype(series):
@@ -120,7 +125,7 @@ def drive(fn: KeyedFunction, ctx: Context, rows: pd.DataFrame, time_col: str) ->
 
 def finish(fn: KeyedFunction, ctx: Context) -> list[tuple]:
     """End of input for a key: every remaining timer fires."""
-    out: list[tuple] = []
+    out: list[tuple] = list(fn.on_end(ctx))
     for when in ctx._due(None):
         ctx.time = when
         out.extend(fn.on_timer(when, ctx))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import below
 from ledgerlens.operators.alerts import DEFAULTS, Thresholds
-from ledgerlens.operators.keyed_process import Context, KeyedFunction, keyed_process
+from ledgerlens.operators.chained import PIECE_SECONDS, ChainedFunction, chained_process
+from ledgerlens.operators.keyed_process import Context, KeyedFunction
 from ledgerlens.operators.ordered import DEFAULT_TIME_BUCKET_SECONDS, Prefix, running, time_bucket
 from ledgerlens.operators.transactions import clean_by_account
 
@@ -26,7 +27,7 @@ def _usable(a) -> bool:
     return a is not None and not (isinstance(a, float) and math.isnan(a))
 
 
-class ToggleRule(KeyedFunction):
+class ToggleRule(ChainedFunction):
     """Arm on a small row when unarmed; when armed, alert on a large row, disarm.
 
     With ``cancel_timers`` a disarm leaves no pending deadline and expiry is
@@ -62,6 +63,18 @@ class ToggleRule(KeyedFunction):
         ctx.state["armed"] = False
         return ()
 
+    def state_after(self, ctx: Context, boundary: int) -> str:
+        # An armed flag always has a timer: the latest, set when it was armed.
+        left = [when for when in ctx.pending_timers() if when > boundary]
+        armed = ctx.state.get("armed") and ctx.pending_timers()[0] > boundary
+        return " ".join(map(str, [int(armed), *left])) if left else ""
+
+    def restore(self, ctx: Context, state: str) -> None:
+        armed, *timers = map(int, state.split())
+        ctx.state.update(armed=bool(armed), deadline=timers[-1])
+        for when in timers:
+            ctx.register_timer(when)
+
 
 def quiet_segments(raw: DataFrame, rule: Thresholds, time_col: str,
                    bucket_seconds: float = DEFAULT_TIME_BUCKET_SECONDS) -> DataFrame:
@@ -92,16 +105,17 @@ def quiet_segments(raw: DataFrame, rule: Thresholds, time_col: str,
 
 
 def toggle_by_row(raw: DataFrame, rule: Thresholds = DEFAULTS, time_col: str = "ts",
-                  cancel_timers: bool = True) -> DataFrame:
+                  cancel_timers: bool = True, piece_seconds: float = PIECE_SECONDS) -> DataFrame:
     """Toggle-rule alerts computed by the keyed state machine.
 
     Rows need an account and ``time_col``; copies of a ``txn_id`` count once.
-    Each account is cut at quiet points (see ``quiet_segments``) and every
-    piece runs as its own group, starting from a fresh state.
+    Each account is cut at quiet points (see ``quiet_segments``), where the rule
+    starts afresh. An account that never pauses from small payments is cut every
+    ``piece_seconds`` as well, and the state is handed from piece to piece.
     """
-    pieces = quiet_segments(raw, rule, time_col)
+    segments = quiet_segments(raw, rule, time_col)
     fn = ToggleRule(rule, time_col, cancel_timers)
-    return keyed_process(pieces, ["account_id", "segment"], [time_col, "txn_id"], time_col, fn)
+    return chained_process(segments, ["account_id", "segment"], [time_col, "txn_id"], time_col, fn, "segment", piece_seconds)
 
 
 class StrictRule(KeyedFunction):
