@@ -154,12 +154,3 @@ class RunningTotal(KeyedFunction):
         yield (row.txn_id, row.account_id, row.ts, row.amount, total, count)
 
 
-class TokenRunningCount(KeyedFunction):
-    """Each record with how many records of its token came so far."""
-
-    output_schema = "topic STRING, partition INT, offset BIGINT, token STRING, count BIGINT"
-
-    def process(self, row, ctx: Context) -> Iterable[tuple]:
-        count = ctx.state.get("count", 0) + 1
-        ctx.state["count"] = count
-        yield (row.topic, row.partition, row.offset, ctx.key, count)

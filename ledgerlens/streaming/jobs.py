@@ -9,28 +9,27 @@ the query and returns it; ``sinks.run`` waits for an ``availableNow`` run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.session import ensure_state_store
 from ledgerlens.functions.render import word_with_count_text
 from ledgerlens.functions.text import first_token, only_spaces, utf8_text, words, ws_tokens
 from ledgerlens.operators.alerts import DEFAULTS, Thresholds
-from ledgerlens.operators.rules import (
-    RunningTotal,
-    StrictRule,
-    TokenRunningCount,
-    ToggleRule,
-)
+from ledgerlens.operators.ordered import Prefix, range_bucket, time_bucket
+from ledgerlens.operators.rules import RunningTotal, StrictRule, ToggleRule
 from ledgerlens.operators.transactions import COLUMNS
-from ledgerlens.plans.records import adults_of, generate_items
+from ledgerlens.plans.records import SEQ_BUCKET, adults_of, generate_items
 from ledgerlens.plans.topics import decode, tokens
+from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tables import read_table_stream
 from ledgerlens.streaming import sinks
 from ledgerlens.streaming.keyed import keyed_stream
+from ledgerlens.streaming.landed import LandedRows, RunningTable
 
 # Rows of the transaction feed can land up to two days after their event time.
 TRANSACTION_HOLD = "2 days"
@@ -38,12 +37,6 @@ TRANSACTION_HOLD = "2 days"
 
 # Replays -------------------------------------------------------------------
 
-def distinct_transactions(stream: DataFrame) -> DataFrame:
-    """First copy of every ``txn_id`` in a transaction stream, whatever order they come in."""
-    ensure_state_store(stream.sparkSession)
-    return stream.select(*COLUMNS).dropDuplicates(["txn_id"])
-
-
 def distinct_records(stream: DataFrame) -> DataFrame:
     """First delivery of every (topic, partition, offset) in a topic stream, in any order."""
     ensure_state_store(stream.sparkSession)
@@ -56,22 +49,32 @@ def transactions_clean_stream(
     spark: SparkSession, source: str, clean_table: str, quarantine_table: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the clean and quarantine tables from the landed feed."""
-    rows = distinct_transactions(read_table_stream(spark, source, "transactions",
-                                                   max_files_per_trigger))
+    """Maintain the clean and quarantine tables from the landed feed.
+
+    Both are ``LandedRows`` by ``txn_id``, the second with the ``reason``;
+    ``transaction_table(path).rows(spark)`` reads the clean one.
+    """
+    clean, rejected = transaction_table(clean_table), transaction_table(quarantine_table, [REASON])
+    reason = F.when(F.col("account_id").isNull(), F.lit("null_account_id")).otherwise(F.lit("null_ts"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         ok = F.col("account_id").isNotNull() & F.col("ts").isNotNull()
-        sinks.write_batch(batch.filter(ok), clean_table, batch_id)
-        bad = batch.filter(~ok).withColumn(
-            "reason",
-            F.when(F.col("account_id").isNull(), F.lit("null_account_id")).otherwise(F.lit("null_ts")),
-        )
-        sinks.write_batch(bad, quarantine_table, batch_id)
+        clean.merge(batch.where(ok), batch_id)
+        rejected.merge(batch.where(~ok).withColumn("reason", reason), batch_id)
         batch.unpersist()
 
-    return sinks.start(rows, checkpoint, foreach_batch=commit, tables=[clean_table, quarantine_table])
+    return sinks.start(read_table_stream(spark, source, "transactions", max_files_per_trigger), checkpoint,
+                       foreach_batch=commit, tables=[clean_table, quarantine_table])
+
+
+REASON = T.StructField("reason", T.StringType())
+
+
+def transaction_table(path: str, more: Sequence[T.StructField] = ()) -> LandedRows:
+    """Transactions landed once per ``txn_id``, filed by ranges of it, with ``more`` columns."""
+    schema = T.StructType([*SCHEMAS["transactions"].fields, *more])
+    return LandedRows(path, schema, ["txn_id"], range_bucket(F.col("txn_id")), buckets_per_range=64)
 
 
 def _transaction_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -121,14 +124,28 @@ def running_max_stream(
     spark: SparkSession, source: str, out_table: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Land counted triples in ``out_table``, whatever order they arrive in.
+    """Land counted triples in ``out_table``, a ``RunningTable`` of their maxima, in any order.
 
-    A row that comes late changes the maxima of rows after it, so these are
-    taken over the landed rows: ``running_max_of(spark.read.parquet(out_table))``.
+    ``running_max_table(out_table).running(spark)`` reads every triple with the
+    maximum so far; see ``running_max_rows`` for the columns of the batch job.
     """
+    table = running_max_table(out_table)
     s = read_table_stream(spark, source, "triples", max_files_per_trigger)
     s = s.filter(F.col("f0").isNotNull() & F.col("f2").isNotNull())
-    return sinks.start(s, checkpoint, path=out_table)
+    return sinks.start(s, checkpoint, foreach_batch=table.merge, tables=[out_table])
+
+
+def running_max_table(path: str) -> RunningTable:
+    return RunningTable(
+        path, SCHEMAS["triples"], ["seq"], range_bucket(F.col("seq"), SEQ_BUCKET), keys=["f0"], order=["seq"],
+        prefixes=[Prefix("max_f2", "max", F.col("f2")), Prefix("first_row", "min", F.struct("seq", "f1"))],
+    )
+
+
+def running_max_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Every landed triple with its key's first ``f1`` and largest ``f2`` so far."""
+    r = running_max_table(table).running(spark)
+    return r.select("seq", "f0", F.col("first_row.f1").alias("f1"), F.col("max_f2").alias("f2"))
 
 
 def adults_stream(
@@ -263,31 +280,40 @@ def tumbling_first_token_count_stream(
     return sinks.start(counts, checkpoint, foreach_batch=sink, output_mode=mode)
 
 
-# Records out of time order: a Kafka consumer interleaves partitions roughly by
-# time, and a record can carry a time up to two minutes before its neighbours.
-TOPIC_HOLD = "10 minutes"
-
-
 def first_token_running_count_stream(
-    spark: SparkSession, source: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
-    hold: str = TOPIC_HOLD, max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, table: str, checkpoint: str,
+    sink: Callable[[DataFrame, int], None] | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Each usable record with its token's running count, handed to ``sink``.
+    """Land usable records with their first token in ``table``, to be counted per token in time order.
 
-    Records are counted in ``(timestamp, topic, partition, offset)`` order once
-    the watermark (newest record time less ``hold``) passes them, so micro-batch
-    boundaries and restarts do not change any count; a redelivered record has
-    the same position as its first copy and is dropped. ``sink`` receives each
-    micro-batch with its id and must be idempotent on the id.
+    No record is dropped, however late: it adds to one bucket of time, and counts
+    after it follow (see ``RunningTable``). ``running_token_counts`` reads them.
+    ``sink`` receives each micro-batch's tokens with its id once they have landed,
+    and again if the batch is repeated, so it must be idempotent on the id.
     """
-    s = read_table_stream(spark, source, "topic_records", max_files_per_trigger)
-    text = utf8_text(F.col("value"))
-    usable = F.col("value").isNotNull() & ~only_spaces(text)
-    s = s.select("topic", "partition", "offset", "timestamp",
-                 F.when(usable, first_token(text)).alias("token"))
-    out = keyed_stream(s, "token", ["timestamp", "topic", "partition", "offset"], "timestamp",
-                       TokenRunningCount, hold=hold)
-    return sinks.start(out, checkpoint, foreach_batch=sink)
+    landed = token_table(table)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        landed.merge(batch, batch_id)
+        if sink:
+            sink(batch, batch_id)
+
+    s = tokens(read_table_stream(spark, source, "topic_records", max_files_per_trigger))
+    return sinks.start(s, checkpoint, foreach_batch=commit, tables=[table])
+
+
+def token_table(path: str) -> RunningTable:
+    record = ["topic", "partition", "offset"]
+    schema = T.StructType([*(SCHEMAS["topic_records"][c] for c in (*record, "timestamp")), T.StructField("token", T.StringType())])
+    return RunningTable(
+        path, schema, record, time_bucket(F.col("timestamp")), keys=["token"], order=["timestamp", *record],
+        prefixes=[Prefix("count", "count", F.lit(1))],
+    )
+
+
+def running_token_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Every landed record with how many of its token there are up to it."""
+    return token_table(table).running(spark).select("topic", "partition", "offset", "token", F.col("count").cast("bigint").alias("count"))
 
 
 def item_stream(spark: SparkSession, rows_per_second: int = 1, seed: int = 0) -> DataFrame:

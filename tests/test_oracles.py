@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same, duck
 from folders import roots
 
-from ledgerlens.plans import records, text, transactions
+from ledgerlens.plans import records, reviews, text, topics, transactions
 
 CASES = {
     "transactions_clean": (transactions.transactions_clean, transactions.TRANSACTIONS_CLEAN_SQL),
@@ -37,6 +37,11 @@ CASES = {
         transactions.alert_counts_hourly, transactions.ALERT_COUNTS_HOURLY_SQL),
     "alert_rule_state": (transactions.alert_rule_state, transactions.ALERT_RULE_STATE_SQL),
     "alert_rule_diff": (transactions.alert_rule_diff, transactions.ALERT_RULE_DIFF_SQL),
+    "alert_threshold_backtest": (reviews.alert_threshold_backtest, reviews.ALERT_THRESHOLD_BACKTEST_SQL),
+    "watermark_delay_costs": (reviews.watermark_delay_costs, reviews.WATERMARK_DELAY_COSTS_SQL),
+    "alert_followup_spend": (reviews.alert_followup_spend, reviews.ALERT_FOLLOWUP_SPEND_SQL),
+    "account_alert_rate_daily": (reviews.account_alert_rate_daily, reviews.ACCOUNT_ALERT_RATE_DAILY_SQL),
+    "topic_offset_audit": (topics.topic_offset_audit, topics.TOPIC_OFFSET_AUDIT_SQL),
     "word_tokens": (text.word_tokens, text.WORD_TOKENS_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
     "whitespace_tokens": (text.whitespace_tokens, text.WHITESPACE_TOKENS_SQL),
