@@ -91,6 +91,43 @@ def tumbling_word_count(spark: SparkSession, root: str) -> DataFrame:
     return windowed_token_counts(_lines(spark, root), "5 seconds", None)
 
 
+WINDOW_SECONDS = 5
+
+
+def window_corrections(lines: DataFrame) -> DataFrame:
+    """Counts per sliding window and word, apart for lines before and after the window closed.
+
+    ``lines`` has received_at, line and ``newest``, the latest arrival time up to
+    the line. A window closes at the first line received at or after its end. Words
+    are first counted per second, and by how many of that second's windows were
+    closed already.
+    """
+    second = F.floor(F.unix_micros("received_at") / 1_000_000).cast("bigint")
+    behind = F.floor(F.unix_micros("newest") / 1_000_000).cast("bigint") - second
+    counts = lines.select(
+        second.alias("second"), F.least(behind, F.lit(WINDOW_SECONDS)).alias("closed"), F.explode(ws_tokens(F.col("line"))).alias("word")
+    ).groupBy("second", "closed", "word").agg(F.count(F.lit(1)).alias("n"))
+    each = F.explode(F.sequence(F.col("second") - (WINDOW_SECONDS - 1), F.col("second"))).alias("start")
+    # The windows of a second end one to five seconds later; the earliest close first.
+    is_late = F.col("start") + WINDOW_SECONDS <= F.col("second") + F.col("closed")
+    spread = counts.select("second", "closed", "word", "n", each)
+    start = F.col("start") * 1_000_000
+    return spread.groupBy("start", "word").agg(
+        F.sum(F.when(~is_late, F.col("n")).otherwise(0)).alias("published_count"),
+        F.sum(F.when(is_late, F.col("n")).otherwise(0)).alias("late_count"),
+    ).select(
+        F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + WINDOW_SECONDS * 1_000_000).alias("window_end"),
+        "word", "published_count", "late_count",
+    )
+
+
+def sliding_word_count_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Sliding word counts as published when each window closed, and what later lines add."""
+    newest = Prefix("newest", "max", F.col("received_at"))
+    lines = running(_lines(spark, root), [], ["line_no"], range_bucket(F.col("line_no"), LINE_BUCKET), [newest])
+    return window_corrections(lines)
+
+
 def lines_text_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write every line as LF-terminated UTF-8 text, then read it back as a stream.
 
@@ -161,3 +198,16 @@ FROM d GROUP BY start_us, word
 
 SLIDING_WORD_COUNT_SQL = _window_sql(5, 1)
 TUMBLING_WORD_COUNT_SQL = _window_sql(5, 5)
+
+SLIDING_WORD_COUNT_CORRECTIONS_SQL = f"""
+WITH l AS (
+    SELECT *, max(received_at) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS newest FROM text_lines
+), t AS (SELECT received_at, newest, unnest({_TOKENS}) AS word FROM l), d AS (
+    SELECT word, epoch_us(newest) AS newest_us, ((epoch_us(received_at) // 1000000) - k) * 1000000 AS start_us
+    FROM t, range({WINDOW_SECONDS}) r(k)
+)
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + {WINDOW_SECONDS} * 1000000) AS window_end, word,
+       count(*) FILTER (newest_us < start_us + {WINDOW_SECONDS} * 1000000)::BIGINT AS published_count,
+       count(*) FILTER (newest_us >= start_us + {WINDOW_SECONDS} * 1000000)::BIGINT AS late_count
+FROM d GROUP BY start_us, word
+"""

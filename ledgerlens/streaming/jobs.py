@@ -24,12 +24,14 @@ from ledgerlens.operators.ordered import Prefix, range_bucket, time_bucket
 from ledgerlens.operators.rules import RunningTotal, StrictRule, ToggleRule
 from ledgerlens.operators.transactions import COLUMNS
 from ledgerlens.plans.records import SEQ_BUCKET, adults_of, generate_items
+from ledgerlens.plans.text import LINE_BUCKET, window_corrections
 from ledgerlens.plans.topics import decode, tokens
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tables import read_table_stream
 from ledgerlens.streaming import sinks
 from ledgerlens.streaming.keyed import keyed_stream
 from ledgerlens.streaming.landed import LandedRows, RunningTable
+from ledgerlens.streaming.merging import MergedTable
 
 # Rows of the transaction feed can land up to two days after their event time.
 TRANSACTION_HOLD = "2 days"
@@ -118,6 +120,20 @@ def account_running_total_stream(
     return sinks.start(out, checkpoint, path=out_table)
 
 
+def landed_transactions_stream(
+    spark: SparkSession, source: str, table: MergedTable, checkpoint: str, merge_every: int = 16,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Land the feed as it comes and merge its small batches from time to time."""
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        table.land(batch, batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            table.merge(spark)
+
+    s = read_table_stream(spark, source, "transactions", max_files_per_trigger)
+    return sinks.start(s, checkpoint, foreach_batch=commit, tables=[table.path])
+
+
 # Triples, people, text -------------------------------------------------------
 
 def running_max_stream(
@@ -224,6 +240,30 @@ def windowed_word_count_stream(
     return sinks.start(counts, checkpoint, foreach_batch=commit, tables=[rows_table, text_folder], output_mode="append")
 
 
+def word_count_corrections_stream(
+    spark: SparkSession, source: str, lines_table: str, checkpoint: str, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Land arriving lines with the latest arrival time so far, losing none.
+
+    ``sliding_word_counts_so_far`` reads from them what each window had when it
+    closed and what late lines add to it, whatever the micro-batches were.
+    """
+    s = read_table_stream(spark, source, "text_lines", max_files_per_trigger)
+    return sinks.start(s, checkpoint, foreach_batch=line_table(lines_table).merge, tables=[lines_table])
+
+
+def line_table(path: str) -> RunningTable:
+    return RunningTable(
+        path, SCHEMAS["text_lines"], ["line_no"], range_bucket(F.col("line_no"), LINE_BUCKET), order=["line_no"],
+        prefixes=[Prefix("newest", "max", F.col("received_at"))],
+    )
+
+
+def sliding_word_counts_so_far(spark: SparkSession, lines_table: str) -> DataFrame:
+    """Published and late counts per sliding window and word, over the lines landed so far."""
+    return window_corrections(line_table(lines_table).running(spark))
+
+
 # Topics ----------------------------------------------------------------------
 
 def topic_decode_stream(

@@ -48,6 +48,7 @@ CASES = {
     "whitespace_word_count": (text.whitespace_word_count, text.WHITESPACE_WORD_COUNT_SQL),
     "running_word_count": (text.running_word_count, text.RUNNING_WORD_COUNT_SQL),
     "sliding_word_count": (text.sliding_word_count, text.SLIDING_WORD_COUNT_SQL),
+    "sliding_word_count_corrections": (text.sliding_word_count_corrections, text.SLIDING_WORD_COUNT_CORRECTIONS_SQL),
     "tumbling_word_count": (text.tumbling_word_count, text.TUMBLING_WORD_COUNT_SQL),
     "adults": (records.adults, records.ADULTS_SQL),
     "running_max": (records.running_max, records.RUNNING_MAX_SQL),
