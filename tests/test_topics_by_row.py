@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import Counter
 
@@ -89,3 +90,25 @@ def test_windowed_token_counts(spark, records, size, slide, job):
             want[((pane - k) * slide, token)] += 1
     got = {(int(r.window_start.timestamp()), r.token): r["count"] for r in job(spark, root).collect()}
     assert got == dict(want)
+
+
+def test_hourly_shares(spark, records):
+    root, first = records
+    hours = Counter()
+    for t, token in _usable_tokens(first).values():
+        hours[t.replace(minute=0, second=0, microsecond=0), token] += 1
+    totals = Counter()
+    for (hour, _), n in hours.items():
+        totals[hour] += n
+    want = {}
+    for hour in totals:
+        before = hour - dt.timedelta(hours=1)
+        for token in {t for h, t in hours if h in (hour, before)}:
+            n = hours[hour, token]
+            earlier = hours[before, token] / totals[before] if totals[before] else None
+            want[hour, token] = (hour + dt.timedelta(hours=1), n, n / totals[hour], earlier)
+    got = {
+        (r.window_start, r.token): (r.window_end, r["count"], r.share, r.previous_share)
+        for r in topics.token_share_hourly(spark, root).collect()
+    }
+    assert got == want
