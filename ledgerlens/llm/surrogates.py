@@ -11,6 +11,8 @@ a part of a name that stands alone follows the full name in the same document.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,8 @@ SYLLABLES = {
     "greek": "βα γελ δορ ζαν θερ καλ λορ μαν νελ παρ ροσ σαλ τορ φερ χαν ψελ",
 }
 NUMBERS = {
-    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    # Only from the start of a run of such characters, or a long one would be read again from each of its parts.
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     # Before phone numbers, which may look like the first groups of a card number.
     "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\d)|\d{13,19}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,3}(?!\d)",
@@ -70,7 +73,8 @@ def names(kind: str) -> str:
     return "(?:" + "|".join(f"{x}(?:{'|'.join(sorted(rest))})" for x, rest in sorted(letters.items())) + ")"
 
 
-WORD = r"(?:[OD]['’])?\p{Lu}\p{Ll}\p{L}*(?:['’-]\p{Lu}\p{L}+)*(?!\p{L})"
+# Possessive repeats keep Java's matcher from recursing once per part of a long name.
+WORD = r"(?:[OD]['’])?\p{Lu}\p{Ll}\p{L}*+(?:['’-]\p{Lu}\p{L}++)*+(?!\p{L})"
 PARTICLES = r"(?:(?:van|von|de|del|della|di|da|dos|der|den|la|le) ){0,3}"
 FAMILY = PARTICLES + WORD
 PATRONYMIC = r"\p{Lu}\p{Ll}+(?:вич|вна|чна)"
@@ -90,7 +94,7 @@ TITLED = rf"(?<=(?:{TITLES}|name is)\.? )(?!(?:{TITLES})(?!\p{{L}}))(?:\p{{Lu}}\
 ENTITIES = "|".join(f"(?:{p})" for p in [*PATTERNS.values(), TITLED])
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{ENTITIES})"
 #: Also single capitalised words, which may be a part of a name.
-MENTIONS = rf"(?<![\p{{L}}\p{{N}}])(?:{ENTITIES}|{WORD}(?![\p{{L}}\p{{N}}._%+'’-]*@))"
+MENTIONS = rf"(?<![\p{{L}}\p{{N}}])(?:{ENTITIES}|{WORD}(?![\p{{L}}\p{{N}}._%+'’-]{{0,64}}+@))"
 
 
 def identity(entity: Column) -> Column:
@@ -131,6 +135,20 @@ def pick(words: str, number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), (number % len(options) + 1).cast("int"))
 
 
+def more_syllables(syllables: str, key: str, entity: Column, attempt: Column) -> Column:
+    """One more syllable for every four attempts, so that names never run out."""
+    count = (attempt / 4).cast("int")
+    drawn_ones = F.transform(F.sequence(F.lit(1), count), lambda i: pick(syllables, drawn(key, entity, attempt * 1000 + i, 5)))
+    return F.when(count > 0, F.array_join(drawn_ones, "")).otherwise("")
+
+
+def with_check_digit(number: Column) -> Column:
+    """``number`` with its last digit changed so that it passes the check for card numbers."""
+    body = F.substring(number, F.lit(1), F.length(number) - 1)
+    digits = F.array(*(F.lit(str(d)) for d in range(10)))
+    return F.element_at(F.filter(F.transform(digits, lambda d: F.concat(body, d)), lambda n: F.call_function("luhn_check", n)), 1)
+
+
 def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
     """The replacement for an entity at the given attempt."""
     digits = F.concat(*(F.lpad((drawn(key, entity, attempt, i) % 10**12).cast("string"), 12, "0") for i in range(3)))
@@ -147,14 +165,16 @@ def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column
     for name, given in GIVEN.items():
         syllables = SYLLABLES[name.split("_")[0]]
         family = F.initcap(F.concat(*(pick(syllables, drawn(key, entity, attempt, i)) for i in range(1, 5))))
-        more = F.when(attempt > 3, pick(syllables, drawn(key, entity, attempt, 5))).otherwise("")
+        more = more_syllables(syllables, key, entity, attempt)
         out = out.when(kind == name, F.concat(pick(given, drawn(key, entity, attempt, 0)), F.lit(" "), family, more))
     for script, syllables in SYLLABLES.items():
-        more = F.when(attempt > 3, pick(syllables, drawn(key, entity, attempt, 5))).otherwise("")
+        more = more_syllables(syllables, key, entity, attempt)
         family = F.initcap(F.concat(*(pick(syllables, drawn(key, entity, attempt, i)) for i in range(1, 5)), more))
         given = pick(f"{GIVEN[f'{script}_f']} {GIVEN[f'{script}_m']}", drawn(key, entity, attempt, 0))
         out = out.when(kind == script, F.when(entity.contains(" "), F.concat(given, F.lit(" "), family)).otherwise(family))
-    return out.otherwise(F.array_join(layout, ""))
+    number = F.array_join(layout, "")
+    is_valid_card = (kind == "card") & entity.rlike(r"^\d+$") & F.call_function("luhn_check", entity)
+    return out.when(is_valid_card, with_check_digit(number)).otherwise(number)
 
 
 def kind_of(entity: Column) -> Column:
@@ -217,16 +237,29 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     )
     has_any = F.col("_known").isNotNull()
     put = F.transform("_entities", lambda e, i: F.concat(F.coalesce(F.try_element_at(F.col("_known"), e), e), F.element_at(F.col("_gaps"), i + 2)))
-    return (
-        docs.drop("n_replaced").withColumn("_row", row).join(known, "_row", "left")
+    # Columns of ``docs`` can have any names, so they travel in a struct.
+    kept = docs.select(row.alias("_row"), "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"))
+    put_in_place = (
+        kept.join(known, "_row", "left")
         .withColumn("_entities", F.when(has_any, F.regexp_extract_all("text", F.lit(MENTIONS), 0)))
         .withColumn("_gaps", F.when(has_any, F.split("text", MENTIONS, -1)))
         .withColumn("n_replaced", F.when(has_any, F.size(F.filter("_entities", lambda e: F.map_contains_key("_known", e)))).otherwise(0))
         .withColumn("text", F.when(has_any, F.concat(F.element_at("_gaps", 1), F.array_join(put, ""))).otherwise(F.col("text")))
-        .drop("_row", "_known", "_entities", "_gaps")
     )
+    return put_in_place.select(
+        *(F.col("text") if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns if c != "n_replaced"), "n_replaced"
+    )
+
+
+#: Session setting with the secret that surrogates are drawn by.
+KEY_SETTING = "spark.ledgerlens.surrogateKey"
 
 
 def documents_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
-    """The ``documents`` table without private data. Keep the key secret in production."""
-    return with_surrogates(tables.read(spark, root, "documents"), key="corpus").select("doc_id", "text", "n_replaced")
+    """The ``documents`` table without private data.
+
+    The key is read from the session setting ``spark.ledgerlens.surrogateKey``.
+    Without it every run draws a key of its own, and surrogates differ between runs.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+    return with_surrogates(tables.read(spark, root, "documents"), key).select("doc_id", "text", "n_replaced")

@@ -287,6 +287,41 @@ def test_surrogates_for_longer_names_and_numbers_with_a_country_code(spark):
         assert text.startswith(code) and len({re.sub(r"\D", "", x)[-length:] for x in text.split(", ")}) == 1
 
 
+def test_surrogates_in_very_long_runs(spark):
+    million = 10**6
+    pieces = ["x@y" + ".a" * (million // 2), "Dr. Aa" + "-Aa" * (million // 3), "a." * (million // 2), "Aa-" * (million // 3) + "@", "Anna " * (million // 5), "1" * million]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*pieces, "Call Anna Keller."])], "doc_id long, text string")
+    out = {r.doc_id: r for r in surrogates.with_surrogates(rows, "k").collect()}
+    assert out[0].n_replaced == out[1].n_replaced == out[6].n_replaced == 1
+    assert out[4].n_replaced > 0 and all(out[i].text == pieces[i] for i in (2, 3, 5))
+
+
+def test_surrogates_of_cards_keep_a_valid_check_digit(spark):
+    # Made-up numbers with a valid check digit.
+    cards = [n for n in (str(4000_0000_0000_0000 + i) for i in range(200)) if sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(n)) % 10 == 0]
+    rows = spark.createDataFrame([(i, f"card {n}") for i, n in enumerate(cards)], "doc_id long, text string")
+    from pyspark.sql import functions as F
+
+    out = surrogates.with_surrogates(rows, "k").select(F.regexp_extract("text", r"\d+", 0).alias("n"))
+    assert out.where(F.expr("luhn_check(n)")).distinct().count() == len(cards) == 20
+    assert not {r.n for r in out.collect()} & set(cards)
+
+
+def test_surrogates_leave_other_columns_alone(spark):
+    names = "doc_id long, text string, _row string, _known string, _entities int, _gaps int, entity string, `a.b` int"
+    row = spark.createDataFrame([(1, "Ask Anna Keller.", "r", "k", 1, 2, "e", 3)], names)
+    out = surrogates.with_surrogates(row, "k").collect()[0]
+    assert tuple(out)[2:] == ("r", "k", 1, 2, "e", 3, 1) and "Keller" not in out.text
+
+
+def test_names_never_run_out(spark):
+    from pyspark.sql import functions as F
+
+    tries = spark.range(0, 40).select(surrogates.surrogate("k", F.lit("latin_f"), F.lit("Anna Keller"), F.col("id")).alias("s"), "id")
+    found = {r.id: r.s for r in tries.collect()}
+    assert len(set(found.values())) == 40 and len(found[39]) > len(found[0]) + 10
+
+
 def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     from pyspark.sql import functions as F
 
