@@ -123,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame) -> list[Linear]:
     """Fit the chain on a bounded sample of documents whose labels are all known.
 
     At most ``TRAINING_ROWS`` labels are broadcast to the documents, and the
-    distinct words of those documents are what reaches Spark's driver.
+    distinct words of those documents are what reaches Spark's driver. Without
+    labelled documents of both classes the models call nothing toxic.
     """
     known = labels.select("doc_id", *CATEGORIES).dropna().groupBy("doc_id").agg(*(F.max(c).alias(c) for c in CATEGORIES))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
@@ -137,7 +138,8 @@ def train(docs: DataFrame, labels: DataFrame) -> list[Linear]:
     words = lists.flatten().to_numpy().view(np.uint64)
     targets = np.column_stack([rows.column(c).to_numpy() for c in CATEGORIES]) if len(rows) else np.zeros((0, len(CATEGORIES)))
     if not len(targets) or (targets.min(axis=0) == targets.max(axis=0))[-1]:
-        raise ValueError("training needs labelled documents of both classes")
+        never = np.full(1, -30.0)
+        return [Linear(np.zeros(0, np.uint64), np.concatenate((np.zeros(k), never))) for k in range(len(CATEGORIES))]
     return fit_chain(len(counts), np.repeat(np.arange(len(counts)), counts), words, targets)
 
 

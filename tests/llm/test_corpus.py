@@ -95,6 +95,7 @@ def test_exact_duplicates_over_two_deliveries(spark, docs):
     later = spark.createDataFrame([(-1, "one two", "", "", 0), (-2, "new", "", "", 0), (-2, "new", "", "", 0)], DOCS)
     reopened = exact_duplicates.DigestIndex(spark, path, buckets=4)
     assert [(r.doc_id, r.text) for r in exact_duplicates.distinct_documents(later, reopened).collect()] == [(-2, "new")]
+    assert exact_duplicates.distinct_documents(later, reopened).count() == 0  # the same delivery once more
 
 
 @pytest.mark.parametrize("common", [repeats.COMMON, 1])
@@ -393,6 +394,18 @@ def test_empty_tables(spark):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+@pytest.mark.parametrize("toxic", [None, 0, 1])
+def test_pipeline_without_labels_of_both_classes(spark, toxic):
+    import corpus_pipeline
+
+    rows = [] if toxic is None else [(i, f"some words of text number {i} that nobody else has", "en", "s", 0) for i in range(5)]
+    labels = [(r[0], 1, toxic) for r in rows]
+    root = session.work_dir(spark, "corpus")
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, root).collect()} == {r[0] for r in rows}
+
+
 def test_pipeline_drops_copies_and_toxic_documents(spark):
     import corpus_pipeline
 
