@@ -11,6 +11,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens import session
 from ledgerlens.functions.amounts import usable
 from ledgerlens.operators import alerts as A
 from ledgerlens.operators.ordered import Prefix, running, time_bucket
@@ -128,7 +129,60 @@ def account_alert_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw ``transactions`` table.
+def _by_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Clean transactions with their merchant (null if unknown), and whether they alert or armed an alert.
+
+    An alert's arming payment is the row before it, so it is found without
+    pairing the two: it goes through the join to merchants as a row of its own id.
+    """
+    judged = A.annotate(read_table(spark, root, "transactions"))
+    armed = judged.where("toggle_alert").select(F.col("prev_txn_id").alias("txn_id"), F.lit(True).alias("armed_alert"))
+    merchants = read_table(spark, root, "payment_merchants").where("merchant_id IS NOT NULL").dropDuplicates(["txn_id"])
+    return judged.join(armed, "txn_id", "left").join(merchants, "txn_id", "left").select(
+        "txn_id", "account_id", "ts", "amount", "merchant_id", F.col("toggle_alert").alias("is_alert"),
+        F.coalesce("armed_alert", F.lit(False)).alias("armed_alert"),
+    )
+
+
+def merchant_alert_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant its payments, customers, alerts and the small payments that armed one.
+
+    Accounts are counted by way of one row per merchant and account, so a merchant
+    that takes a large part of all payments is summed in parts.
+    """
+    per_account = _by_merchant(spark, root).groupBy("merchant_id", "account_id").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count_if("is_alert").alias("alerts"),
+        F.sum(F.when(F.col("is_alert"), F.col("amount"))).alias("alerted_amount"), F.count_if("armed_alert").alias("arming_payments"),
+    )
+    return per_account.groupBy("merchant_id").agg(
+        F.sum("txn_count").alias("txn_count"), F.count(F.lit(1)).alias("accounts"), F.sum("alerts").alias("alerts"),
+        F.coalesce(F.sum("alerted_amount"), F.lit(0.0)).alias("alerted_amount"), F.sum("arming_payments").alias("arming_payments"),
+    )
+
+
+def stolen_card_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants whose customers had alerts after paying there, against the average merchant.
+
+    A customer alerted later if the first payment at the merchant comes before the
+    last small payment that armed any alert of the account.
+    """
+    place = F.struct("ts", "txn_id")
+    payments = _by_merchant(spark, root)
+    last_armed = payments.where("armed_alert").groupBy("account_id").agg(F.max(place).alias("last_armed"))
+    customers = payments.where("merchant_id IS NOT NULL").groupBy("merchant_id", "account_id").agg(F.min(place).alias("first_paid"))
+    merchants = customers.join(last_armed, "account_id", "left").groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("first_paid") < F.col("last_armed")).alias("alerted_later")
+    )
+    merchants = session.stored(merchants, "merchants")
+    total = merchants.agg(F.sum("customers").alias("customers"), F.sum("alerted_later").alias("alerted_later")).first()
+    average = total.alerted_later / total.customers if total.alerted_later else None
+    share = F.col("alerted_later") / F.col("customers")
+    return merchants.select(
+        "merchant_id", "customers", "alerted_later", share.alias("share"), (share / F.lit(average).cast("double")).alias("lift")
+    )
+
+
+# Reference SQL (DuckDB dialect) over the raw ``transactions`` and ``payment_merchants`` tables.
 
 
 def _judged_sql(rows: str, settings: str) -> str:
@@ -202,3 +256,30 @@ SELECT account_id, make_timestamp(start_us) AS window_start, make_timestamp(star
        rank() OVER (PARTITION BY start_us ORDER BY 1000.0::DOUBLE * alerts / txn_count DESC) AS review_rank
 FROM d
 """
+
+_BY_MERCHANT_SQL = _toggle_sql("ts", False) + """
+, m AS (SELECT DISTINCT txn_id, merchant_id FROM payment_merchants WHERE merchant_id IS NOT NULL), armers AS (
+    SELECT prev FROM (SELECT alert, lag(txn_id) OVER (PARTITION BY account_id ORDER BY ts, txn_id) AS prev FROM toggle) WHERE alert
+), p AS (
+    SELECT toggle.*, merchant_id, txn_id IN (SELECT prev FROM armers) AS armed_alert FROM toggle LEFT JOIN m USING (txn_id)
+)"""
+
+MERCHANT_ALERT_SUMMARY_SQL = _BY_MERCHANT_SQL + """
+SELECT merchant_id, count(*)::BIGINT AS txn_count, count(DISTINCT account_id)::BIGINT AS accounts,
+       count(*) FILTER (alert)::BIGINT AS alerts, coalesce(sum(amount) FILTER (alert), 0)::DOUBLE AS alerted_amount,
+       count(*) FILTER (armed_alert)::BIGINT AS arming_payments
+FROM p GROUP BY merchant_id
+"""
+
+STOLEN_CARD_MERCHANTS_SQL = _BY_MERCHANT_SQL + """
+, customers AS (SELECT DISTINCT merchant_id, account_id FROM p WHERE merchant_id IS NOT NULL), later AS (
+    SELECT DISTINCT a.merchant_id, a.account_id FROM p a JOIN p b ON a.account_id = b.account_id
+    WHERE a.merchant_id IS NOT NULL AND b.armed_alert AND (a.ts, a.txn_id) < (b.ts, b.txn_id)
+), s AS (
+    SELECT c.merchant_id, count(*)::BIGINT AS customers, count(l.account_id)::BIGINT AS alerted_later
+    FROM customers c LEFT JOIN later l ON l.merchant_id = c.merchant_id AND l.account_id = c.account_id GROUP BY c.merchant_id
+)
+SELECT *, alerted_later / customers AS share,
+       (alerted_later / customers) / nullif((SELECT sum(alerted_later) / sum(customers) FROM s), 0) AS lift
+FROM s
+"""

@@ -50,6 +50,12 @@ ITEM_FEED = T.StructType([
     T.StructField("id", T.StringType()),
 ])
 
+# Which merchant took each card transaction.
+PAYMENT_MERCHANTS = T.StructType([
+    T.StructField("txn_id", T.LongType()),
+    T.StructField("merchant_id", T.LongType()),
+])
+
 SCHEMAS = {
     "transactions": TRANSACTIONS,
     "text_lines": TEXT_LINES,
@@ -57,4 +63,5 @@ SCHEMAS = {
     "people": PEOPLE,
     "triples": TRIPLES,
     "item_feed": ITEM_FEED,
+    "payment_merchants": PAYMENT_MERCHANTS,
 }

@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLES = ["transactions", "text_lines", "topic_records", "people", "triples", "item_feed"]
+TABLES = ["transactions", "text_lines", "topic_records", "people", "triples", "item_feed", "payment_merchants"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

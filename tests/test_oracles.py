@@ -41,6 +41,8 @@ CASES = {
     "watermark_delay_costs": (reviews.watermark_delay_costs, reviews.WATERMARK_DELAY_COSTS_SQL),
     "alert_followup_spend": (reviews.alert_followup_spend, reviews.ALERT_FOLLOWUP_SPEND_SQL),
     "account_alert_rate_daily": (reviews.account_alert_rate_daily, reviews.ACCOUNT_ALERT_RATE_DAILY_SQL),
+    "merchant_alert_summary": (reviews.merchant_alert_summary, reviews.MERCHANT_ALERT_SUMMARY_SQL),
+    "stolen_card_merchants": (reviews.stolen_card_merchants, reviews.STOLEN_CARD_MERCHANTS_SQL),
     "topic_offset_audit": (topics.topic_offset_audit, topics.TOPIC_OFFSET_AUDIT_SQL),
     "word_tokens": (text.word_tokens, text.WORD_TOKENS_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
