@@ -275,6 +275,32 @@ def topic_decode_stream(
     return sinks.start(decode(s), checkpoint, path=out_table)
 
 
+def topic_latest_values_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the latest record of each topic and producer key, whatever order records come in.
+
+    The state holds one record per key, tombstones included, so a late record
+    neither replaces a later one nor revives a removed key. ``latest_values`` reads
+    the keys that are left. Copies of a record change nothing.
+    """
+    ensure_state_store(spark)
+    s = decode(read_table_stream(spark, source, "topic_records", max_files_per_trigger)).where("key IS NOT NULL")
+    newest = F.max(F.struct("timestamp", "partition", "offset", "value")).alias("record")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, table, batch_id)
+
+    return sinks.start(s.groupBy("topic", "key").agg(newest), checkpoint, foreach_batch=commit, tables=[table], output_mode="update")
+
+
+def latest_values(spark: SparkSession, table: str) -> DataFrame:
+    """Each topic's keys with the value and place of their latest record, without removed keys."""
+    return sinks.latest(spark, table, ["topic", "key"]).where("record.value IS NOT NULL").select(
+        "topic", "key", "record.value", "record.partition", "record.offset", "record.timestamp"
+    )
+
+
 def first_token_count_upsert(
     spark: SparkSession, source: str, totals_table: str, checkpoint: str,
     max_files_per_trigger: int | None = None,

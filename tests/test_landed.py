@@ -113,3 +113,18 @@ def test_a_running_feed_is_merged_as_it_lands(spark):
     )
     want = spark_rows(read_table(spark, root, "transactions"))
     assert sorted(spark_rows(table.read(spark)), key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("root", roots("sf0.001", "odd"), ids=os.path.basename)
+def test_latest_values_ignore_late_records(spark, root):
+    folder = land_shuffled(spark, root, "topic_records", 4)
+    out, checkpoint = f"{folder}-latest", f"{folder}-checkpoint"
+    run_with_restart(lambda: jobs.topic_latest_values_stream(spark, folder, out, checkpoint, max_files_per_trigger=1), folder, checkpoint)
+    newest = {}
+    for r in read_table(spark, root, "topic_records").where("key IS NOT NULL").collect():
+        key, place = (r.topic, bytes(r.key).decode(errors="replace")), (r.timestamp, r.partition, r.offset)
+        if key not in newest or place > newest[key][0]:
+            newest[key] = place, None if r.value is None else bytes(r.value).decode(errors="replace")
+    want = {key: (value, *place) for key, (place, value) in newest.items() if value is not None}
+    got = {(r.topic, r.key): (r.value, r.timestamp, r.partition, r.offset) for r in jobs.latest_values(spark, out).collect()}
+    assert got == want
