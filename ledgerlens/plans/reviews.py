@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import session
-from ledgerlens.functions.amounts import usable
+from ledgerlens.functions.amounts import below, usable
 from ledgerlens.operators import alerts as A
 from ledgerlens.operators.ordered import Prefix, running, time_bucket
+from ledgerlens.operators.revisions import alert_changes
 from ledgerlens.operators.settings import Setting, alerts_under
-from ledgerlens.operators.transactions import clean_by_account
+from ledgerlens.operators.transactions import merge_new
 from ledgerlens.plans.transactions import _CLEAN_SQL, _toggle_sql
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_existing, read_table
 
 SMALL = (0.50, 1.00, 5.00)
 LARGE = (250.00, 500.00, 1000.00)
 TIMEOUTS = (30, 60, 300)
 DELAYS = (0, 60, 600, 3600, 21600, 86400, 172800)
 FOLLOW_UP_HOURS = 24
+#: Small payments at one merchant belong to one run if each comes within so many hours of the one before.
+RUN_GAP_HOURS = 24
+RUN_ACCOUNTS = 3
 
 
 def alert_threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -182,6 +186,53 @@ def stolen_card_merchants(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def card_testing_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of small payments by several accounts at one merchant, as when stolen cards are tested.
+
+    A run is a longest sequence of a merchant's payments that are all small, with less
+    than ``RUN_GAP_HOURS`` between neighbours. Accounts that alerted are those for
+    which a payment of the run armed an alert, wherever that was.
+    """
+    order, place = ["ts", "txn_id"], F.struct("ts", "txn_id")
+    small = below(F.col("amount"), A.DEFAULTS.small, True)
+    payments = _by_merchant(spark, root).select("merchant_id", "account_id", *order, "amount", "armed_alert")
+    payments = running(
+        payments, ["merchant_id"], order, time_bucket(F.col("ts")),
+        [Prefix("before", "max", F.struct(*order, "amount"), inclusive=False)], keep_bucket=True,
+    )
+    before = F.col("before")
+    follows = below(before["amount"], A.DEFAULTS.small, True) & (
+        F.unix_micros("ts") < F.unix_micros(before["ts"]) + RUN_GAP_HOURS * 3_600_000_000
+    )
+    starts = small & ~F.coalesce(follows, F.lit(False))
+    runs = running(payments, ["merchant_id"], order, None, [Prefix("run", "max", F.when(starts, place))]).where(small)
+    per_account = runs.groupBy("merchant_id", "run", "account_id").agg(
+        F.max("ts").alias("run_end"), F.count(F.lit(1)).alias("payments"), F.max("armed_alert").alias("alerted")
+    )
+    return per_account.groupBy("merchant_id", "run").agg(
+        F.max("run_end").alias("run_end"), F.sum("payments").alias("payments"), F.count(F.lit(1)).alias("accounts"),
+        F.count_if("alerted").alias("alerted_accounts"),
+    ).where(F.col("accounts") >= RUN_ACCOUNTS).select(
+        F.col("run.txn_id").alias("first_txn_id"), "merchant_id", F.col("run.ts").alias("run_start"), "run_end",
+        "payments", "accounts", "alerted_accounts",
+    )
+
+
+def log_alert_changes(spark: SparkSession, root: str, log: str) -> DataFrame:
+    """Append the alerts raised or withdrawn at each midnight to the table at ``log``, and return that table.
+
+    Changes that the log has already are skipped, so a repeated run adds nothing.
+    """
+    changes = alert_changes(read_table(spark, root, "transactions"))
+    merge_new(changes, read_existing(spark, log), ["run_at", "txn_id"]).write.mode("append").parquet(log)
+    return spark.read.schema(changes.schema).parquet(log)
+
+
+def alert_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert raised or withdrawn at a midnight by the rows that arrived the day before, in a new log."""
+    return log_alert_changes(spark, root, f"{session.work_dir(spark, 'alert-changes')}/log")
+
+
 # Reference SQL (DuckDB dialect) over the raw ``transactions`` and ``payment_merchants`` tables.
 
 
@@ -283,3 +334,33 @@ SELECT *, alerted_later / customers AS share,
        (alerted_later / customers) / nullif((SELECT sum(alerted_later) / sum(customers) FROM s), 0) AS lift
 FROM s
 """
+
+CARD_TESTING_RUNS_SQL = _BY_MERCHANT_SQL + f"""
+, s AS (
+    SELECT *, coalesce(amount <= 1.0 AND NOT isnan(amount), false) AS is_small FROM p WHERE merchant_id IS NOT NULL
+), f AS (
+    SELECT *, is_small AND coalesce(lag(is_small) OVER w AND epoch_us(ts) < epoch_us(lag(ts) OVER w) + {RUN_GAP_HOURS} * 3600000000, false) AS follows
+    FROM s WINDOW w AS (PARTITION BY merchant_id ORDER BY ts, txn_id)
+), r AS (
+    SELECT *, count(*) FILTER (NOT follows) OVER (PARTITION BY merchant_id ORDER BY ts, txn_id ROWS UNBOUNDED PRECEDING) AS run FROM f
+)
+SELECT arg_min(txn_id, (ts, txn_id)) AS first_txn_id, merchant_id, min(ts) AS run_start, max(ts) AS run_end, count(*)::BIGINT AS payments,
+       count(DISTINCT account_id)::BIGINT AS accounts, count(DISTINCT account_id) FILTER (armed_alert)::BIGINT AS alerted_accounts
+FROM r WHERE is_small GROUP BY merchant_id, run HAVING count(DISTINCT account_id) >= {RUN_ACCOUNTS}
+"""
+
+ALERT_CHANGE_LOG_SQL = f"""
+WITH {_CLEAN_SQL}, arrived AS (SELECT *, epoch_us(arrived_at) // 86400000000 + 1 AS run FROM clean), settings AS (
+    SELECT unnest(range(min(run), max(run) + 1)) AS setting, 1.0 AS small, 500.0 AS large, 60 AS timeout_s FROM arrived
+), tried AS (
+    SELECT setting, txn_id, account_id, ts, amount FROM arrived JOIN settings ON run <= setting
+), {_judged_sql("tried", "settings")}, changes AS (
+    SELECT setting AS run, account_id, txn_id, ts, amount, 'raised' AS change FROM hits a
+    WHERE NOT EXISTS (FROM hits b WHERE b.txn_id = a.txn_id AND b.setting = a.setting - 1)
+    UNION ALL
+    SELECT setting + 1, account_id, txn_id, ts, amount, 'withdrawn' FROM hits a
+    WHERE setting < (SELECT max(setting) FROM settings)
+      AND NOT EXISTS (FROM hits b WHERE b.txn_id = a.txn_id AND b.setting = a.setting + 1)
+)
+SELECT make_timestamp(run * 86400000000) AS run_at, account_id, txn_id, ts, amount, change FROM changes
+"""

@@ -43,6 +43,8 @@ CASES = {
     "account_alert_rate_daily": (reviews.account_alert_rate_daily, reviews.ACCOUNT_ALERT_RATE_DAILY_SQL),
     "merchant_alert_summary": (reviews.merchant_alert_summary, reviews.MERCHANT_ALERT_SUMMARY_SQL),
     "stolen_card_merchants": (reviews.stolen_card_merchants, reviews.STOLEN_CARD_MERCHANTS_SQL),
+    "card_testing_runs": (reviews.card_testing_runs, reviews.CARD_TESTING_RUNS_SQL),
+    "alert_change_log": (reviews.alert_change_log, reviews.ALERT_CHANGE_LOG_SQL),
     "topic_offset_audit": (topics.topic_offset_audit, topics.TOPIC_OFFSET_AUDIT_SQL),
     "word_tokens": (text.word_tokens, text.WORD_TOKENS_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
