@@ -13,6 +13,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +27,8 @@ from ledgerlens.llm import tables
 LEAST_SHARED_BYTES = 100
 #: Ranges closer than GAP are read in one request, which spans RUN bytes at most unless one record is longer.
 GAP, RUN = 64 << 10, 8 << 20
+#: A task reads about so many bytes of archives.
+TASK_BYTES = 128 << 20
 
 INDEX = "page_id long, url string, record_type string, refers_to long, payload_digest string, archive string, offset long, length long"
 READ = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
@@ -99,7 +102,9 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     """The records that index rows name, with length and digest of their payload.
 
     ``html`` is null for revisits; ``refers_to`` names the page that has it.
-    The digest of a stored payload is computed anew from the bytes read.
+    The digest of a stored payload is computed anew from the bytes read. An index row
+    given twice is read twice. ``selected`` is used more than once, so it should be a
+    stored table or a plain filter on one.
     """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         archive, run = None, []
@@ -127,7 +132,10 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
             types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], [c.split()[0] for c in READ.split(", ")])
 
-    places = selected.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # The index is tiny beside what it names, so the tasks are counted by bytes to read.
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = max(ceil(total / TASK_BYTES), min(ceil(total / RUN), selected.sparkSession.sparkContext.defaultParallelism), 1)
+    places = selected.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return places.sortWithinPartitions("archive", "offset").mapInArrow(read, READ)
 
 

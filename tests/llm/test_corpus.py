@@ -204,6 +204,17 @@ def test_archives_round_trip(spark):
     assert warc.read_records(index.where("page_id = 5"), folder).first().html == "short"
 
 
+def test_archive_reads_are_dealt_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 2000)
+    folder = session.work_dir(spark, "warc")
+    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(string(id), 256), 3) AS html")
+    index = warc.write_archives(pages, folder)
+    read = warc.read_records(index, folder)
+    assert read.rdd.getNumPartitions() == -(-index.groupBy().sum("length").first()[0] // 2000)
+    assert {r.page_id for r in read.collect()} == set(range(200))
+    assert warc.read_records(index.limit(0), folder).count() == 0
+
+
 def test_mixture_repeats_small_sources(spark):
     rows = [(i, "a b c d", "en", "big" if i % 10 else None, 0) for i in range(2000)]
     mix = mixing.mixture(spark.createDataFrame(rows, DOCS), repetitions=1.5, block_tokens=800).collect()
