@@ -115,11 +115,15 @@ def mixture(docs: DataFrame, repetitions: float = REPETITIONS, entropy: float |
 
 
 def repeated(docs: DataFrame, repetitions: float = REPETITIONS) -> DataFrame:
-    """``docs`` with each row as often as the mixture uses it; every row stays at least once."""
-    again = mixture(docs.where("doc_id IS NOT NULL"), repetitions).where("pass > 1").groupBy("doc_id", "pass").count()
-    more = again.groupBy("doc_id").agg(F.max("pass").alias("_times"))
-    times = F.explode(F.sequence(F.lit(1), F.coalesce("_times", F.lit(1))))
-    return docs.join(more, "doc_id", "left").withColumn("_times", times).select(docs.columns)
+    """``docs`` in the order of the mixture, with each row as often as the mixture uses it.
+
+    Written to files, the first file holds the first blocks, so copies of a document
+    lie apart. Every row stays at least once; those without doc_id come first. Rows
+    that share a doc_id appear equally often.
+    """
+    places = mixture(docs.where("doc_id IS NOT NULL"), repetitions).groupBy("doc_id", "pass").agg(F.min(F.struct("block", "place")).alias("at"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(tables.stored(places, "places"), "doc_id", "left")
+    return rows.repartitionByRange("at", "doc_id").sortWithinPartitions("at", "doc_id").select("row.*")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -189,6 +189,22 @@ def test_nearest_fills_up_from_other_lists(spark):
     assert len(found) == 100 and {r["count"] for r in found} == {20}
 
 
+def test_repeated_rows_follow_the_order_of_the_mixture(spark):
+    rows = [(i, f"t{i}", "en", "big" if i % 10 else "small", i) for i in range(3000)] + [(None, "n", None, None, 0), (1, "other", "en", "big", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, at string, source string, block long")
+    got = mixing.repeated(docs, repetitions=2.0)
+    assert got.columns == docs.columns
+    got = [tuple(r) for r in got.collect()]  # in the order of the partitions
+    assert set(got) == set(rows)
+    small = [i for i, r in enumerate(got) if r[3] == "small"]
+    assert len(small) == 600 and len(got) - len(small) == 2702
+    blocks = {}
+    for r in mixing.mixture(docs.where("doc_id IS NOT NULL"), 2.0).orderBy("block", "place").collect():
+        blocks.setdefault((r.doc_id, r["pass"]), len(blocks))
+    expected = [i for (i, _), _ in sorted(blocks.items(), key=lambda x: x[1]) if i != 1]
+    assert [r[0] for r in got if r[0] not in (None, 1)] == expected
+
+
 def test_archives_round_trip(spark):
     page, folder = "<p>é</p>" * 20, session.work_dir(spark, "warc")
     rows = [(4, "http://a.example", page), (2, "http://b.example/\r\nx", page), (9, None, page), (3, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", page)]
