@@ -16,10 +16,10 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ledgerlens import session
-from ledgerlens.plans import records, text, topics, transactions
+from ledgerlens.plans import records, reviews, text, topics, transactions
 from ledgerlens.sources.tables import read_existing
 
-MODULES = (transactions, text, topics, records)
+MODULES = (transactions, reviews, text, topics, records)
 # Jobs that write two tables themselves: kept rows to --out, rejected rows to
 # --quarantine, merged by key so a rerun adds nothing.
 LOADERS = {"load_clean_tables": transactions, "split_item_feed": records}

@@ -26,3 +26,12 @@ def test_append_merge_text_and_loaders(spark):
     main(["adults", "--root", ROOT, "--out", f"{out}/adults", "--text"])
     lines = sorted(r.value for r in spark.read.text(f"{out}/adults").collect())
     assert lines == sorted(r.text for r in records.adults(spark, ROOT).collect())
+
+
+def test_alert_changes_are_merged_by_run_and_transaction(spark):
+    out = f"{tempfile.mkdtemp(prefix='cli-')}/changes"
+    sizes = []
+    for _ in range(2):
+        main(["alert_change_log", "--root", roots("sf0.001")[0], "--out", out, "--merge-key", "run_at,txn_id"])
+        sizes.append(spark.read.parquet(out).count())
+    assert sizes[0] == sizes[1] > 0
