@@ -17,19 +17,24 @@ from collections.abc import Iterable, Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm import tables
+from ledgerlens.llm import shingles, tables
 
 #: The split pattern of byte-level BPE: contractions, letters, numbers, other signs, white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Texts are split in pieces of so many characters, and words are encoded about so many at a time.
-PIECE, HELD = 1 << 20, 400_000
+PIECE, HELD = 1 << 20, 100_000
+#: Texts of about so many bytes are encoded or decoded and handed on at a time, however large a batch is.
+PART_BYTES = 4 << 20
 #: So many distinct words are remembered from batch to batch.
 REMEMBERED = 400_000
+#: So many pairs of tokens are remembered with whether they may follow each other.
+PAIRS = 400_000
 NEVER = 1 << 62
 
 
@@ -83,7 +88,7 @@ class Tokenizer:
                 # Of equal merges the leftmost comes first.
                 if rank is not None and rank < x_used and rank <= y_used:
                     fits = False
-        if len(self.follows) > 4 * REMEMBERED:
+        if len(self.follows) > PAIRS:
             self.follows.clear()
         self.follows[left, right] = fits
         return fits
@@ -170,6 +175,15 @@ class Tokenizer:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, with about ``PART_BYTES`` of ``column`` at a time; a longer value stands alone."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        for first, last in shingles.blocks(offsets, PART_BYTES):
+            yield batch.slice(first, last - first)
+
+
 _loaded: dict[str, Tokenizer] = {}
 
 
@@ -198,7 +212,7 @@ def encode(docs: DataFrame, source: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = loaded(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches, "text"):
             ids = tokenizer.encode(x.as_py() or "" for x in batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
@@ -214,7 +228,7 @@ def decode(encoded: DataFrame, source: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = loaded(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches, "ids"):
             texts = [tokenizer.decode(x.as_py() or b"") for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens import session
@@ -444,3 +445,10 @@ def test_pipeline_drops_copies_and_toxic_documents(spark):
     kept = {r.doc_id for r in corpus_pipeline.run(spark, root).collect()}
     toxic = {r.doc_id for r in labels.where("toxic = 1").collect()}
     assert len(kept & toxic) <= 3 and len(set(range(400)) - toxic - kept) <= 3 and max(kept) < 1000
+
+
+def test_bpe_hands_on_a_large_batch_in_parts(monkeypatch):
+    monkeypatch.setattr(bpe, "PART_BYTES", 100)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": ["word " * 4, None, "x" * 300, ""] * 10})
+    parts = list(bpe.in_parts([batch, batch.slice(0, 0)], "text"))
+    assert len(parts) >= 20 and pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
