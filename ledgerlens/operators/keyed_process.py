@@ -115,14 +115,6 @@ def drive_rows(fn: KeyedFunction, ctx: Context, rows: list, times: list[int],
         out.extend(fn.process(row, ctx))
 
 
-def drive(fn: KeyedFunction, ctx: Context, rows: pd.DataFrame, time_col: str) -> list[tuple]:
-    """``drive_rows`` over a DataFrame of one key's ordered rows."""
-    out: list[tuple] = []
-    times = _micros(rows[time_col]).tolist()
-    drive_rows(fn, ctx, list(rows.itertuples(index=False)), times, out)
-    return out
-
-
 def finish(fn: KeyedFunction, ctx: Context) -> list[tuple]:
     """End of input for a key: every remaining timer fires."""
     out: list[tuple] = list(fn.on_end(ctx))

@@ -1,13 +1,14 @@
 """Keyed functions on a stream: ordered per key, exactly once, restartable.
 
 ``keyed_stream`` runs a ``KeyedFunction`` (the same classes the batch
-``keyed_process`` runs) on ``transformWithStateInPandas``. Per key it keeps,
-in the state store (checkpointed with the query):
+``keyed_process`` runs) on ``transformWithStateInPandas``. Keys are dealt over a
+fixed number of groups, so the cost of a visit to the state store is shared by
+many keys. Per group the state store (checkpointed with the query) keeps:
 
-* the function's own state and pending timers, pickled;
-* the frontier, the order values of the last row handed to the function;
+* per key the function's own state and pending timers, and the frontier, the
+  order values of the last row handed to the function;
 * with a hold, the rows that may still be preceded by a late row, in
-  one-minute slots of event time, so a batch touches only the slots it
+  half-day slots of event time, so a batch touches only the slots it
   fills or releases.
 
 With ``hold`` (a watermark delay) rows wait until the watermark passes them,
@@ -15,7 +16,7 @@ then go through the function in ``order``; a row behind the frontier is a
 replay and is dropped. So rows that arrive out of order, within the hold,
 give the same output as the batch run, and a restart from the checkpoint
 neither repeats nor loses output. An event-time timer at the oldest held row
-flushes keys that receive no new rows. Without a hold, each micro-batch's
+flushes groups that receive no new rows. Without a hold, each micro-batch's
 rows are processed at once, sorted by ``order``; this suits feeds that arrive
 in order per key.
 """
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -33,14 +35,16 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from ledgerlens import ship_by_value
 from ledgerlens.session import ensure_state_store
-from ledgerlens.operators.keyed_process import Context, KeyedFunction, _micros, drive
+from ledgerlens.operators.keyed_process import Context, KeyedFunction, _micros, drive_rows
 
 MACHINE_SCHEMA = T.StructType([T.StructField("blob", T.BinaryType())])
 DROP, GROUP = "_drop", "_group"
 # Groups that receive (and discard) rows without a usable key.
-DROP_GROUPS = 64
-# Held rows are stored per minute of event time.
-SLOT_US = 60_000_000
+DROP_GROUPS = 16
+# Keys share this many groups. Checkpoints depend on it.
+KEY_GROUPS = 128
+# Held rows are stored per half day of event time: few visits to the store, each for many rows.
+SLOT_US = 43_200_000_000
 SLOT_SCHEMA = T.StructType([T.StructField("slot", T.LongType())])
 
 
@@ -102,44 +106,35 @@ class _OrderedProcessor(StatefulProcessor):
         self.dbl_cols = [f.name for f in schema.fields if isinstance(f.dataType, _DOUBLE)]
         self.out_names = [f.name for f in out_schema.fields]
         self.out_dbl = [isinstance(f.dataType, _DOUBLE) for f in out_schema.fields]
-        self.key = key
-        self.order = list(order)
-        self.time_col = time_col
         self.hold = hold
+        self.time_at = self.columns.index(time_col)
+        self.key_at = self.columns.index(key)
+        self.time_col = time_col
+        #: A row's key and order values, the same for every copy of the row.
+        self.place = itemgetter(self.key_at, *(self.columns.index(c) for c in order))
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.fn = self.make_fn()
-        self.machine = handle.getValueState("machine", MACHINE_SCHEMA)
+        self.keys = handle.getValueState("keys", MACHINE_SCHEMA)
         # Held rows, one entry per slot of event time, so a micro-batch reads
         # and writes only the slots it adds to or releases.
-        self.held = handle.getMapState("held", SLOT_SCHEMA, MACHINE_SCHEMA)
+        self.waiting = handle.getMapState("waiting", SLOT_SCHEMA, MACHINE_SCHEMA)
 
     # state ------------------------------------------------------------------
-    def _load(self, key) -> tuple[Context, tuple | None, list[int]]:
-        ctx = Context(key)
-        frontier, slots = None, []
-        if self.machine.exists():
-            state, timers, frontier, slots = pickle.loads(self.machine.get()[0])
-            ctx.state.update(state)
-            for t in timers:
-                ctx.register_timer(t)
-        return ctx, frontier, slots
-
-    def _save(self, ctx: Context, frontier, slots: list[int]) -> None:
-        blob = pickle.dumps((ctx.state, ctx.pending_timers(), frontier, sorted(slots)))
-        self.machine.update((blob,))
+    def _load(self) -> tuple[dict, dict[int, int]]:
+        """Per key its function state, timers and frontier; per slot of held rows the oldest time."""
+        return pickle.loads(self.keys.get()[0]) if self.keys.exists() else ({}, {})
 
     def _slot_rows(self, slot: int) -> list[tuple]:
-        if not self.held.containsKey((slot,)):
-            return []
-        return pickle.loads(self.held.getValue((slot,))[0])
+        return pickle.loads(self.waiting.getValue((slot,))[0])
 
-    def _put_slot(self, slot: int, rows: list[tuple]) -> None:
+    def _put_slot(self, slots: dict[int, int], slot: int, rows: list[tuple]) -> None:
         if rows:
-            self.held.updateValue((slot,), (pickle.dumps(rows),))
-        elif self.held.containsKey((slot,)):
-            self.held.removeKey((slot,))
+            self.waiting.updateValue((slot,), (pickle.dumps(rows),))
+            slots[slot] = min(r[self.time_at] for r in rows)
+        elif slots.pop(slot, None) is not None:
+            self.waiting.removeKey((slot,))
 
     def _records(self, pdf: pd.DataFrame) -> list[tuple]:
         """Typed Python tuples in input column order, times in microseconds."""
@@ -152,64 +147,60 @@ class _OrderedProcessor(StatefulProcessor):
         return [tuple(c(v) for c, v in zip(self.casts, row)) for row in zip(*cols)]
 
     # processing -------------------------------------------------------------
-    def _step(self, key, new: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
-        ctx, frontier, slots = self._load(key[1])
-        t_i = self.columns.index(self.time_col)
-        order_i = [self.columns.index(c) for c in self.order]
-
-        def pos(r):
-            return tuple(r[i] for i in order_i)
-
-        fresh, seen = [], set()
+    def _release(self, slots: dict[int, int], new: list[tuple], limit: int) -> list[tuple]:
+        """Rows before ``limit``, held or new; the other new rows are held, without copies."""
+        t_i = self.time_at
+        ready, later = [], {}
         for r in new:
-            p = pos(r)
-            if p in seen or (frontier is not None and p <= frontier):
+            if r[t_i] < limit:
+                ready.append(r)
+            else:
+                later.setdefault(r[t_i] // SLOT_US, []).append(r)
+        for slot in [s for s, oldest in slots.items() if oldest < limit or s in later]:
+            rows = self._slot_rows(slot)
+            ready.extend(r for r in rows if r[t_i] < limit)
+            later[slot] = [r for r in rows if r[t_i] >= limit] + later.get(slot, [])
+        for slot, rows in later.items():
+            self._put_slot(slots, slot, list({self.place(r): r for r in reversed(rows)}.values()))
+        if slots:
+            self.handle.registerTimer(min(slots.values()) // 1000 + 1)
+        return ready
+
+    def _step(self, new: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
+        keys, slots = self._load()
+        ready = self._release(slots, new, max(watermark_ms, 0) * 1000) if self.hold else new
+        ready.sort(key=self.place)
+        fresh, places, last = [], [], None
+        for r in ready:
+            place = self.place(r)
+            if place == last:
                 continue
-            seen.add(p)
-            fresh.append(r)
-
-        if not self.hold:
-            ready = fresh
-        else:
-            # File new rows into their slots, dropping copies already held.
-            by_slot: dict[int, list[tuple]] = {}
-            for r in fresh:
-                by_slot.setdefault(r[t_i] // SLOT_US, []).append(r)
-            for slot, rows in by_slot.items():
-                held = self._slot_rows(slot)
-                have = {pos(r) for r in held}
-                self._put_slot(slot, held + [r for r in rows if pos(r) not in have])
-                if slot not in slots:
-                    slots.append(slot)
-            # Release every held row the watermark has passed.
-            limit = watermark_ms * 1000 if watermark_ms >= 0 else None
-            ready = []
-            for slot in sorted(slots):
-                if limit is None or slot * SLOT_US >= limit:
-                    break
-                rows = self._slot_rows(slot)
-                done = [r for r in rows if r[t_i] < limit]
-                keep = [r for r in rows if r[t_i] >= limit]
-                ready.extend(done)
-                self._put_slot(slot, keep)
-                if not keep:
-                    slots.remove(slot)
-            if slots:
-                first = min(slots)
-                oldest = min(r[t_i] for r in self._slot_rows(first))
-                self.handle.registerTimer(oldest // 1000 + 1)
-
+            if last is None or place[0] != last[0]:
+                frontier = keys[place[0]][2] if place[0] in keys else None
+            last = place
+            if frontier is None or place > frontier:
+                fresh.append(r)
+                places.append(place)
         out: list[tuple] = []
-        if ready:
-            ready.sort(key=pos)
-            view = pd.DataFrame.from_records(ready, columns=self.columns)
+        if fresh:
+            view = pd.DataFrame.from_records(fresh, columns=self.columns)
+            times = view[self.time_col].tolist()
             for c in self.ts_cols:
                 view[c] = pd.to_datetime(view[c], unit="us")
             for c in self.dbl_cols:
                 view[c] = pd.Series([_from_text(v) for v in view[c]], dtype=object)
-            out = drive(self.fn, ctx, view, self.time_col)
-            frontier = pos(ready[-1])
-        self._save(ctx, frontier, slots)
+            rows = list(view.itertuples(index=False))
+            cuts = [i for i in range(1, len(places)) if places[i][0] != places[i - 1][0]]
+            for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+                key = places[a][0]
+                ctx = Context(key)
+                state, timers, _ = keys.get(key, ({}, (), None))
+                ctx.state.update(state)
+                for t in timers:
+                    ctx.register_timer(t)
+                drive_rows(self.fn, ctx, rows[a:b], times[a:b], out)
+                keys[key] = ctx.state, ctx.pending_timers(), places[b - 1]
+        self.keys.update((pickle.dumps((keys, slots)),))
         if out:
             enc = [
                 tuple(_to_text(v) if d else v for v, d in zip(row, self.out_dbl)) for row in out
@@ -224,12 +215,12 @@ class _OrderedProcessor(StatefulProcessor):
         new = []
         for pdf in rows:
             new.extend(self._records(pdf))
-        yield from self._step(key, new, timerValues.getCurrentWatermarkInMs())
+        yield from self._step(new, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         if key[0]:
             return
-        yield from self._step(key, [], timerValues.getCurrentWatermarkInMs())
+        yield from self._step([], timerValues.getCurrentWatermarkInMs())
 
     def close(self) -> None:
         pass
@@ -266,9 +257,8 @@ def keyed_stream(
     if keep is not None:
         drop = drop | ~F.coalesce(keep, F.lit(False))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(DROP_GROUPS))
-    key_type = schema[key].dataType
     df = df.withColumn(DROP, drop).withColumn(
-        GROUP, F.when(drop, salt.cast(key_type)).otherwise(F.col(key))
+        GROUP, F.when(drop, salt).otherwise(F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)))
     )
     for f in schema.fields:
         if isinstance(f.dataType, _DOUBLE):
