@@ -44,6 +44,21 @@ def range_bucket(value: Column, width: int = DEFAULT_SEQ_BUCKET) -> Column:
     return F.floor(value / F.lit(int(width))).cast("bigint")
 
 
+#: A task sorts or sums about so many rows, so its memory doesn't grow with the table.
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, rows: int, *by: str) -> DataFrame:
+    """``df``, of about ``rows`` rows, hash-partitioned on ``by`` over as many tasks as they need.
+
+    The number is set here because Spark would otherwise merge shuffle partitions
+    by their compressed bytes, and short rows compress to a small part of what
+    they take in memory.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return df.repartition(tasks, *by)
+
+
 @dataclass(frozen=True)
 class Prefix:
     """One running aggregate.

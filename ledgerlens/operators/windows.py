@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ordered import spread
+
 
 def window_aggregate(
     df: DataFrame,
@@ -85,6 +87,8 @@ def window_measures(
     if panes_per_window > 1:
         first = F.col("_pane") - F.lit(panes_per_window - 1)
         panes = panes.select("*", F.explode(F.sequence(first, F.col("_pane"))).alias("_start"))
+        # Panes of a key lie in different tasks, so summing before this shuffle would save nothing.
+        panes = spread(panes, df.count() * panes_per_window, "_start", *keys)
         wins = panes.groupBy("_start", *keys).agg(
             *[F.sum(n).alias(n) for n in measures]
         )
