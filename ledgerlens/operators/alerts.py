@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import above, below
-from ledgerlens.operators.ordered import BUCKET, DEFAULT_TIME_BUCKET_SECONDS
+from ledgerlens.operators.ordered import BUCKET, DEFAULT_TIME_BUCKET_SECONDS, spread
 from ledgerlens.operators.transactions import clean_by_account
 
 
@@ -186,12 +186,12 @@ def strict_pairs(
     part = ["account_id", BUCKET]
     # Copies of a txn_id are identical, so they land in the same buckets and
     # the dedupe shares the window's exchange.
-    spread = (
-        kept.select(
-            "txn_id", "account_id", "ts", "amount",
-            home.alias("_home"), F.explode(F.sequence(home, reach)).alias(BUCKET),
-        )
-        .repartition(*part)
+    copied = kept.select(
+        "txn_id", "account_id", "ts", "amount",
+        home.alias("_home"), F.explode(F.sequence(home, reach)).alias(BUCKET),
+    )
+    rows = (
+        spread(copied, raw.count(), *part)
         .dropDuplicates([*part, "txn_id"])
         .withColumn("_tm", tm)
         # One sort serves both windows below: the range window needs only a
@@ -209,10 +209,10 @@ def strict_pairs(
     if stale_deadlines:
         w_range = Window.partitionBy(*part).orderBy("_tm").rangeBetween(-(t_us - 1), 0)
         d = F.min(F.when(small, F.col("_tm"))).over(w_range)
-        scanned = spread.select("*", d.alias("_d")).select("*", *cols, F.lag("_d").over(w).alias("_pd"))
+        scanned = rows.select("*", d.alias("_d")).select("*", *cols, F.lag("_d").over(w).alias("_pd"))
         deadline = F.col("_pd") + F.lit(t_us)
     else:
-        scanned = spread.select("*", *cols)
+        scanned = rows.select("*", *cols)
         deadline = F.col("_p")["tm"] + F.lit(t_us)
     p = F.col("_p")
     alert = (
