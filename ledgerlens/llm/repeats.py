@@ -110,51 +110,49 @@ def merged(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray) -> tuple[np
     return partly, later
 
 
-def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(data: np.ndarray, depth: int, starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in the order of their first ``depth`` bytes or more, and the first eight bytes of each.
 
-    Larsson and Sadakane's refinement: groups of suffixes that agree so far are
-    sorted by the group of the suffix as many bytes on, which doubles the depth.
-    Groups of one are left alone.
+    With ``starts``, only of the suffixes that begin there. Groups of suffixes that
+    agree so far are sorted by the eight bytes that follow, until none is left or the
+    depth is reached. As in Larsson and Sadakane's refinement, groups of one are
+    left alone.
     """
-    padded = np.concatenate((data, np.zeros(64, np.uint8))).astype(U)
-    head = np.zeros(len(data) + 56, U)
+    padded = np.concatenate((data, np.zeros(depth + 16, np.uint8))).astype(U)
+    head = np.zeros(len(data) + depth + 8, U)
     for i in range(8):
         head = (head << U(8)) | padded[i : len(head) + i]
-    order = np.argsort(head[: len(data)], kind="stable")
+    order = np.arange(len(data)) if starts is None else starts
+    order = order[np.argsort(head[order])]
     sorted_heads = head[order]
-    group = np.concatenate(([True], sorted_heads[1:] != sorted_heads[:-1]))
-    rank = np.zeros(len(data) + depth * 2, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(group, np.arange(len(order)), 0)) + 1
-    known = 8
-    while known < depth:
+    group = np.concatenate(([True], sorted_heads[1:] != sorted_heads[:-1]))[: len(order)]
+    places, number = np.arange(len(order)), np.cumsum(group)
+    for known in range(8, depth + 8, 8):
         open_ = ~(group & np.concatenate((group[1:], [True])))  # in groups of two or more
-        places = np.flatnonzero(open_)
+        places, number = places[open_], number[open_]
         if not len(places):
             break
         some = order[places]
-        by = np.lexsort((rank[some + known], rank[some]))
-        some = some[by]
-        order[places] = some
-        here, there = rank[some], rank[some + known]
-        new = np.concatenate(([True], (here[1:] != here[:-1]) | (there[1:] != there[:-1])))
-        group[places] = new
-        rank[some] = np.maximum.accumulate(np.where(new, places, 0)) + 1
-        known *= 2
+        following = head[some + known]
+        by = np.lexsort((following, number))
+        order[places], following = some[by], following[by]
+        group = np.concatenate(([True], (number[1:] != number[:-1]) | (following[1:] != following[:-1])))
+        number = np.cumsum(group)
     return order, head
 
 
 def repeated_windows(data: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Starts of the windows that also start in a smaller doc_id's piece. Pieces lie one after another, up to ``ends``."""
-    order, head = suffix_array(data, SPAN)
-    piece = np.searchsorted(ends, order, "right")
-    whole = order + SPAN <= ends[piece]
-    order, owner = order[whole], doc[piece[whole]]
-    same = np.ones(max(len(order) - 1, 0), bool)
-    for i in (*range(0, SPAN - 8, 8), SPAN - 8):  # common prefix of neighbours, eight bytes at a time
-        same &= head[order[1:] + i] == head[order[:-1] + i]
+    begins = np.concatenate(([0], ends[:-1]))
+    counts = np.maximum(ends - begins - SPAN + 1, 0)
+    order, head = suffix_array(data, SPAN, np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts))
     if not len(order):
         return order
+    owner = doc[np.searchsorted(ends, order, "right")]
+    same = np.ones(len(order) - 1, bool)
+    for i in (*range(0, SPAN - 8, 8), SPAN - 8):  # common prefix of neighbours, eight bytes at a time
+        own = head[order + i]
+        same &= own[1:] == own[:-1]
     new = np.concatenate(([True], ~same))
     first = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
     return order[owner > first]
@@ -290,7 +288,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         send, "part long, shard string, anchor binary, content binary, doc binary, number binary"
     )
     found = tables.stored(runs.groupBy("part").applyInArrow(merge, "shard string, whole binary, partly binary"), "repeats")
-    texts = found.where("length(partly) > 0").select("shard", "partly").groupBy("shard").applyInArrow(
+    # Few bytes name a shard's findings, but its whole text is read for them: so the number of tasks follows the text.
+    texts = found.where("length(partly) > 0").select("shard", "partly").repartition(parts, "shard").groupBy("shard").applyInArrow(
         pieces, "part long, shard string, doc binary, start binary, size binary, bytes binary"
     )
     windows = texts.groupBy("part").applyInArrow(compare, "shard string, windows binary")
@@ -300,7 +299,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .union(found.select("shard", "whole", nothing))
         .union(windows.select("shard", nothing, "windows"))
     )
-    return everything.groupBy("shard").applyInArrow(cut, RESULT)
+    return everything.repartition(parts, "shard").groupBy("shard").applyInArrow(cut, RESULT)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -141,6 +141,14 @@ def test_suffix_array_orders_suffixes():
     assert sorted(order) == list(range(len(data))) and prefixes == sorted(prefixes)
 
 
+def test_suffix_array_of_some_suffixes_orders_only_those():
+    data = np.frombuffer(b"abracadabra" * 9 + b"banana" * 20, np.uint8)
+    starts = np.arange(3, 150, 7)
+    order, _ = repeats.suffix_array(data, 50, starts)
+    prefixes = [data[i:].tobytes()[:50] for i in order]
+    assert sorted(order) == starts.tolist() and prefixes == sorted(prefixes)
+
+
 def test_encoding_equals_the_tokenizers_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     source = bpe.tokenizer_source()
