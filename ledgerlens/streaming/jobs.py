@@ -11,17 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.session import ensure_state_store
+from ledgerlens.functions.amounts import below
 from ledgerlens.functions.render import word_with_count_text
 from ledgerlens.functions.text import first_token, only_spaces, utf8_text, words, ws_tokens
-from ledgerlens.operators.alerts import DEFAULTS, Thresholds
+from ledgerlens.operators.alerts import DEFAULTS, Thresholds, annotate
 from ledgerlens.operators.ordered import Prefix, range_bucket, time_bucket
-from ledgerlens.operators.rules import RunningTotal, StrictRule, ToggleRule
+from ledgerlens.operators.rules import RunningTotal
 from ledgerlens.operators.transactions import COLUMNS
 from ledgerlens.plans.records import SEQ_BUCKET, adults_of, generate_items
 from ledgerlens.plans.text import LINE_BUCKET, window_corrections
@@ -29,6 +30,7 @@ from ledgerlens.plans.topics import decode, tokens
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tables import read_table_stream
 from ledgerlens.streaming import sinks
+from ledgerlens.streaming.held import HeldRows
 from ledgerlens.streaming.keyed import keyed_stream
 from ledgerlens.streaming.landed import LandedRows, RunningTable
 from ledgerlens.streaming.merging import MergedTable
@@ -79,15 +81,40 @@ def transaction_table(path: str, more: Sequence[T.StructField] = ()) -> LandedRo
     return LandedRows(path, schema, ["txn_id"], range_bucket(F.col("txn_id")), buckets_per_range=64)
 
 
-def _transaction_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    s = read_table_stream(spark, source, "transactions", max_files)
-    return s.select(*COLUMNS)
+def _held_transactions(table: str, hold: str) -> HeldRows:
+    """The rows behind ``table`` by ``txn_id``, filed by days."""
+    return HeldRows(f"{table.rstrip('/')}-held", SCHEMAS["transactions"], ["txn_id"], time_bucket(F.col("ts")), buckets_per_range=144,
+                    time_col="ts", hold=hold)
 
 
-def _keyed_transactions(spark, source, max_files, make_fn, hold) -> DataFrame:
-    s = _transaction_stream(spark, source, max_files)
-    return keyed_stream(s, "account_id", ["ts", "txn_id"], "ts", make_fn,
-                        hold=hold, keep=F.col("ts").isNotNull())
+HAS_ACCOUNT = "account_id IS NOT NULL AND ts IS NOT NULL"
+
+
+def _alert_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, rule: Thresholds, hold: str,
+    max_files: int | None, alert: Column, arming: Column,
+) -> StreamingQuery:
+    """Append rows flagged ``alert`` by ``annotate`` to ``table`` once they are final.
+
+    An account's last row is carried over to the next batch if it is ``arming`` and
+    its timeout isn't over yet. Nothing else of an account's past bears on its later rows.
+    """
+    held, carried = _held_transactions(table, hold), f"{table.rstrip('/')}-armed"
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rows, until = held.release(batch, batch_id, HAS_ACCOUNT)
+        if batch_id:
+            rows = rows.union(batch.sparkSession.read.schema(held.schema).parquet(sinks.batch_path(carried, batch_id - 1)))
+        open_ = F.col("is_last") & arming & (F.unix_micros("ts") + F.lit(rule.timeout_us) > F.unix_micros(until))
+        judged = annotate(rows, rule).withColumns({"_alert": alert, "_open": open_}).where("_alert OR _open").persist()
+        sinks.write_batch(judged.where("_alert").select("account_id", "txn_id", "ts", "amount"), table, batch_id)
+        sinks.write_batch(judged.where("_open").select(*held.schema.names), carried, batch_id)
+        judged.unpersist()
+        batch.unpersist()
+
+    return sinks.start(read_table_stream(spark, source, "transactions", max_files), checkpoint,
+                       foreach_batch=commit, tables=[table, held.path, carried])
 
 
 def transaction_alerts_stream(
@@ -95,10 +122,9 @@ def transaction_alerts_stream(
     rule: Thresholds = DEFAULTS, hold: str = TRANSACTION_HOLD,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Toggle-rule alerts, appended to ``alerts_table`` once final."""
-    out = _keyed_transactions(spark, source, max_files_per_trigger,
-                              lambda: ToggleRule(rule, "ts", True), hold)
-    return sinks.start(out, checkpoint, path=alerts_table)
+    """Toggle-rule alerts, appended to ``alerts_table`` once final; ``sinks.read_batches`` reads them."""
+    return _alert_stream(spark, source, alerts_table, checkpoint, rule, hold, max_files_per_trigger,
+                         alert=F.col("toggle_alert"), arming=F.col("arms"))
 
 
 def alerts_strict_stream(
@@ -106,9 +132,20 @@ def alerts_strict_stream(
     rule: Thresholds = DEFAULTS, hold: str = TRANSACTION_HOLD,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Strict-rule alerts, appended to ``alerts_table`` once final."""
-    out = _keyed_transactions(spark, source, max_files_per_trigger, lambda: StrictRule(rule), hold)
-    return sinks.start(out, checkpoint, path=alerts_table)
+    """Strict-rule alerts, appended to ``alerts_table`` once final; ``sinks.read_batches`` reads them."""
+    return _alert_stream(spark, source, alerts_table, checkpoint, rule, hold, max_files_per_trigger,
+                         alert=F.col("strict_alert"), arming=below(F.col("amount"), rule.small, False))
+
+
+def _transaction_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    s = read_table_stream(spark, source, "transactions", max_files)
+    return s.select(*COLUMNS)
+
+
+def _keyed_transactions(spark, source, max_files, make_fn, hold) -> DataFrame:
+    s = _transaction_stream(spark, source, max_files)
+    return keyed_stream(s, "account_id", ["ts", "txn_id"], "ts", make_fn,
+                        hold=hold, keep=F.col("ts").isNotNull())
 
 
 def account_running_total_stream(
