@@ -17,13 +17,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.session import ensure_state_store
-from ledgerlens.functions.amounts import below
+from ledgerlens.functions.amounts import below, usable
 from ledgerlens.functions.render import word_with_count_text
 from ledgerlens.functions.text import first_token, only_spaces, utf8_text, words, ws_tokens
 from ledgerlens.operators.alerts import DEFAULTS, Thresholds, annotate
-from ledgerlens.operators.ordered import Prefix, range_bucket, time_bucket
-from ledgerlens.operators.rules import RunningTotal
-from ledgerlens.operators.transactions import COLUMNS
+from ledgerlens.operators.ordered import Prefix, range_bucket, running, time_bucket
 from ledgerlens.plans.records import SEQ_BUCKET, adults_of, generate_items
 from ledgerlens.plans.text import LINE_BUCKET, window_corrections
 from ledgerlens.plans.topics import decode, tokens
@@ -31,7 +29,6 @@ from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tables import read_table_stream
 from ledgerlens.streaming import sinks
 from ledgerlens.streaming.held import HeldRows
-from ledgerlens.streaming.keyed import keyed_stream
 from ledgerlens.streaming.landed import LandedRows, RunningTable
 from ledgerlens.streaming.merging import MergedTable
 
@@ -137,24 +134,36 @@ def alerts_strict_stream(
                          alert=F.col("strict_alert"), arming=below(F.col("amount"), rule.small, False))
 
 
-def _transaction_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    s = read_table_stream(spark, source, "transactions", max_files)
-    return s.select(*COLUMNS)
-
-
-def _keyed_transactions(spark, source, max_files, make_fn, hold) -> DataFrame:
-    s = _transaction_stream(spark, source, max_files)
-    return keyed_stream(s, "account_id", ["ts", "txn_id"], "ts", make_fn,
-                        hold=hold, keep=F.col("ts").isNotNull())
-
-
 def account_running_total_stream(
     spark: SparkSession, source: str, out_table: str, checkpoint: str,
     hold: str = TRANSACTION_HOLD, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Each transaction with its account's running total, once final."""
-    out = _keyed_transactions(spark, source, max_files_per_trigger, RunningTotal, hold)
-    return sinks.start(out, checkpoint, path=out_table)
+    """Each transaction with its account's running total, once final; ``sinks.read_batches`` reads them.
+
+    The totals that a batch leaves are upserted into a table of their own, one row per
+    account it saw. They come first in the next batch's scan.
+    """
+    held, totals = _held_transactions(out_table, hold), f"{out_table.rstrip('/')}-accounts"
+    so_far = ["running_total", "running_count"]
+    columns = ["txn_id", "account_id", "ts", "amount"]
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rows, _ = held.release(batch, batch_id, HAS_ACCOUNT)
+        rows = rows.select(*columns, F.coalesce(usable(F.col("amount")), F.lit(0.0)).alias("_sum"), F.lit(1).cast("bigint").alias("_n"), F.lit(True).alias("_new"))
+        if batch_id:
+            last = sinks.latest(batch.sparkSession, totals, ["account_id"], before=batch_id)
+            rows = rows.union(last.select("txn_id", "account_id", "ts", F.lit(None).cast("double"), *so_far, F.lit(False)))
+        sums = [Prefix("running_total", "sum", F.col("_sum")), Prefix("running_count", "sum", F.col("_n"))]
+        out = running(rows, ["account_id"], ["ts", "txn_id"], time_bucket(F.col("ts")), sums).where("_new").select(*columns, *so_far)
+        sinks.write_batch(out, out_table, batch_id)
+        written = batch.sparkSession.read.schema(out.schema).parquet(sinks.batch_path(out_table, batch_id))
+        newest = F.max(F.struct("ts", "txn_id", *so_far)).alias("last")
+        sinks.write_batch(written.groupBy("account_id").agg(newest).select("account_id", "last.*"), totals, batch_id)
+        batch.unpersist()
+
+    return sinks.start(read_table_stream(spark, source, "transactions", max_files_per_trigger), checkpoint,
+                       foreach_batch=commit, tables=[out_table, held.path, totals])
 
 
 def landed_transactions_stream(

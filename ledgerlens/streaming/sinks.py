@@ -46,9 +46,11 @@ def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
     return df.drop(BATCH) if BATCH in df.columns else df
 
 
-def latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """An upserted table: for each key, its row from the highest batch."""
+def latest(spark: SparkSession, table: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """An upserted table: for each key, its row from the highest batch, or from the highest below ``before``."""
     df = spark.read.parquet(table)
+    if before is not None:
+        df = df.where(F.col(BATCH) < before)
     values = [c for c in df.columns if c not in keys and c != BATCH]
     best = F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

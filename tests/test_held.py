@@ -13,7 +13,8 @@ from ledgerlens.streaming import jobs, sinks
 @pytest.mark.parametrize("job, columns, want", [
     (jobs.transaction_alerts_stream, ["txn_id"], [(2,)]),
     (jobs.alerts_strict_stream, ["txn_id"], [(2,)]),
-], ids=["toggle", "strict"])
+    (jobs.account_running_total_stream, ["txn_id", "running_total", "running_count"], [(1, 0.5, 1), (2, 600.5, 2), (3, 9.0, 1)]),
+], ids=["toggle", "strict", "totals"])
 def test_an_account_is_followed_from_batch_to_batch(spark, job, columns, want):
     feed = Feed(spark, "transactions")
     out, checkpoint = f"{feed.dir}/out", f"{feed.dir}/cp"
