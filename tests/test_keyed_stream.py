@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from ledgerlens.operators.rules import RunningTotal
+from tables import at
+from test_streaming import Feed, _tx
+
+from ledgerlens.operators.rules import RunningTotal, ToggleRule
 from ledgerlens.sources.schemas import SCHEMAS
-from ledgerlens.streaming import keyed
+from ledgerlens.sources.tables import read_table_stream
+from ledgerlens.streaming import keyed, sinks
 
 
 class Store:
@@ -64,3 +68,16 @@ def test_keys_of_a_group_share_visits_to_the_state_store():
     assert (len(first), len(second)) == (1500, 1500)
     assert set(second.groupby("account_id").running_count.max()) == {3}
     assert sum(s.visits for s in handle.stores) < 30
+
+
+def test_a_keyed_function_runs_on_a_stream_in_order(spark):
+    feed = Feed(spark, "transactions")
+    feed.land([_tx(2, 1, 10, 600.0)])
+    feed.land([_tx(1, 1, 0, 0.5)])
+    # Made-up rows without an account advance the watermark.
+    feed.land([(98, None, at(7200), None, at(7200))])
+    feed.land([(99, None, at(7201), None, at(7201))])
+    rows = read_table_stream(spark, feed.landing, "transactions", 1)
+    alerts = keyed.keyed_stream(rows, "account_id", ["ts", "txn_id"], "ts", ToggleRule, hold="1 hour")
+    sinks.run(sinks.start(alerts, f"{feed.dir}/cp", path=f"{feed.dir}/alerts"))
+    assert [r.txn_id for r in spark.read.parquet(f"{feed.dir}/alerts").collect()] == [2]
