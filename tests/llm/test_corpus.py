@@ -409,6 +409,32 @@ def test_passages_whose_phrase_is_also_in_an_unrelated_text(spark):
     assert found == {(i + 4, i + 3) for i in range(0, 100, 5)}
 
 
+def test_a_phrase_in_many_unrelated_texts_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(29)
+    phrase, passage = words(rng, 30), words(rng, 60)
+    texts = [words(rng, 50) + phrase + words(rng, 50) for _ in range(100)]
+    for i in (70, 90):
+        texts[i] = words(rng, 50) + phrase[:25] + passage + words(rng, 50)
+    compared, stored = [], passages.tables.stored
+
+    def counted(df, name):
+        rows = stored(df, name)
+        compared.extend([rows.count()] if name == "pairs" else [])
+        return rows
+
+    monkeypatch.setattr(passages.tables, "stored", counted)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.source_id) for r in passages.similar_passages(rows).collect()} == {(90, 70)}
+    assert 99 <= sum(compared) < 200
+
+
+def test_every_text_of_a_doc_id_is_searched_for_passages(spark):
+    rng = random.Random(31)
+    first, second = (" ".join(words(rng, 60)) for _ in range(2))
+    rows = spark.createDataFrame([(1, first), (2, second), (3, first), (3, second)], "doc_id long, text string")
+    assert {(r.doc_id, r.source_id) for r in passages.similar_passages(rows).collect()} == {(3, 1), (3, 2)}
+
+
 @pytest.mark.parametrize("values", [[5, 3, 9, 1, 7, 7, 2, 8], [4] * 9, list(range(9))])
 def test_compact_windows_cover_every_passage_once(values):
     place, left, right = passages.compact_windows(np.array(values, np.uint64), 3)
